@@ -85,10 +85,12 @@ class DatasetStore:
         parent = self.current_version()
         current = self.tables(parent) if keep else {}
         current.update(tables)
+        notes = dict(self.manifest(parent).get("note", {})) if keep and parent else {}
+        notes.update(note or {})
         # Versions are numbered; creating the record fails if another writer
         # took the number first, so a commit never silently replaces another.
         version = f"{int(parent) + 1 if parent else 1:012d}"
-        record = {"tables": current, "parent": parent, "note": note or {}}
+        record = {"tables": current, "parent": parent, "note": notes}
         self.fs.mkdirs(f"{self.location}/_versions")
         self.fs.write_text(f"{self.location}/_versions/{version}.json", json.dumps(record, sort_keys=True))
         return version
