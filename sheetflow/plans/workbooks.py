@@ -128,9 +128,25 @@ def stage_files(
 ) -> DataFrame:
     """Stage workbooks as CSV under ``location``; return ``file_id, path, export_kind, staged_rows``.
 
-    ``mode``: ``all`` stages the latest file of every path; ``skip_existing``
-    skips paths the manifest names; ``changed_only`` also restages files
-    whose size or time changed. Only the listing and the manifest decide;
+    See :func:`stage_batch`, which also returns the quarantined files.
+    """
+    return stage_batch(spark, files, location, mode, manifest, null_token)[0]
+
+
+def stage_batch(
+    spark: SparkSession,
+    files: DataFrame,
+    location: str,
+    mode: str = "all",
+    manifest: DataFrame | None = None,
+    null_token: str = NULL_TOKEN,
+):
+    """Stage workbooks as CSV under ``location``: ``(report, quarantine, run folder)``.
+
+    ``mode``: ``all`` stages the latest file of every path; ``every`` stages
+    every listed file (each upload on its own); ``skip_existing`` skips
+    paths the manifest names; ``changed_only`` also restages files whose
+    size or time changed. Only the listing and the manifest decide;
     workbook content is read only for files to stage. Quarantined files are
     not staged. Each staged workbook becomes one CSV file with a header,
     ``<location>/files/<run>/<kind>/file_id=<id>/part-*.csv``, and the
@@ -138,7 +154,9 @@ def stage_files(
     replacing that path's earlier row, committed as one new version.
     """
     listing = files.select(*LISTING)
-    if mode == "all" or manifest is None:
+    if mode == "every":
+        chosen = listing.select("file_id")
+    elif mode == "all" or manifest is None:
         chosen = _latest(listing).select("file_id")
     elif mode == "skip_existing":
         latest = _latest(listing)
@@ -157,7 +175,10 @@ def stage_files(
     decode_workbooks(picked).write.parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
 
-    status = quarantine_reasons(file_status(decoded)).filter(F.col("reason").isNull())
+    reasons = quarantine_reasons(file_status(decoded))
+    quarantine_path = f"{run}/_quarantine"
+    reasons.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.parquet(quarantine_path)
+    status = reasons.filter(F.col("reason").isNull())
     rows = sheet_rows(decoded, with_kinds=True).join(status.select("file_id"), "file_id", "left_semi")
     clash = rows.filter(F.array_contains("cells", null_token)).limit(1).count()
     if clash:
@@ -195,7 +216,7 @@ def stage_files(
     )
     merged = ops.upsert(current, new_rows, ["source_path"], new_rows.columns)
     store.commit({"staged_files": store.write_table("staged_files", merged)})
-    return report
+    return report, spark.read.parquet(quarantine_path), run
 
 
 def stage_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
