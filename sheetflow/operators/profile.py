@@ -36,12 +36,14 @@ def table_shape(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def column_profile(name: str, df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """``table_name, column_name, rows, nulls, approx_distinct`` per column.
 
     Row and null counts are exact; distinct values are a HyperLogLog++
     estimate with relative standard deviation ``rsd`` (mergeable sketches, so
-    the cost does not grow with the number of distinct values).
+    the cost does not grow with the number of distinct values). The default
+    2% keeps a five-sigma margin to a 10% error bound; halving it
+    quadruples the sketch size and measured cost.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):

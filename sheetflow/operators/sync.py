@@ -41,14 +41,6 @@ def resolve_source(source: DataFrame, keys: list[str], seq: str | None = None) -
     return one_per_key(source, keys)
 
 
-def _require_keys(source: DataFrame, keys: list[str]) -> None:
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    if source.filter(null_key).limit(1).count():
-        raise ValueError(f"source has a NULL in key {keys}; nothing was applied")
-
-
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], declared: list[str]) -> DataFrame:
     """Insert new keys and overwrite ``declared`` columns of existing keys; delete nothing.
 
@@ -102,22 +94,30 @@ def sync(
     keys: list[str],
     declared: list[str],
     allow_delete_all: bool = False,
+    source_unique: bool = False,
 ) -> tuple[DataFrame, dict]:
     """Mirror ``source`` into ``target``: delete vanished keys, then upsert every source row.
 
     Returns the new table content and ``{'deleted', 'upserted'}`` counts
     (``upserted`` counts source rows, repeats included). Raises, changing
     nothing, on a NULL source key or on an empty source unless
-    ``allow_delete_all``.
+    ``allow_delete_all``. ``source_unique`` skips resolving repeated keys
+    when the source is known to hold one row per key.
     """
-    if not allow_delete_all and source.limit(1).count() == 0:
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    checked = source.agg(F.count(F.lit(1)).alias("rows"), F.count_if(null_key).alias("null_keys")).first()
+    if checked["rows"] == 0 and not allow_delete_all:
         raise ValueError("empty source would delete every target row; pass allow_delete_all=True")
-    _require_keys(source, keys)
-    resolved = resolve_source(source.select(*declared), keys)
+    if checked["null_keys"]:
+        raise ValueError(f"source has a NULL in key {keys}; nothing was applied")
+    declared_source = source.select(*declared)
+    resolved = declared_source if source_unique else resolve_source(declared_source, keys)
     kept = delete_stale(target, resolved, keys)
     new_table = upsert(kept, resolved, keys, declared)
     counts = {
         "deleted": stale_keys(target, resolved, keys).count(),
-        "upserted": source.count(),
+        "upserted": checked["rows"],
     }
     return new_table, counts

@@ -215,7 +215,7 @@ def database_overwrite(spark: SparkSession, folder: str, location: str | None =
     target.create_tables([d for d, _ in sources])
     sources = [(d, df.persist(StorageLevel.MEMORY_AND_DISK)) for d, df in sources]
     try:
-        target.overwrite(sources)
+        target.overwrite(sources, keys_checked=True)  # NULL and repeated keys were withheld
         target.store.commit({"quarantine": target.store.write_table("quarantine", quarantine)})
     finally:
         for _, df in sources:
@@ -238,7 +238,7 @@ def database_sync(spark: SparkSession, folder: str, location: str | None = None)
         )
         target.adopt(published, table_path(folder, "target_customers"))
     sources, quarantine = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=False)
-    counts = target.sync(sources)
+    counts = target.sync(sources, unique={"orders"})  # the dense index is unique by construction
     target.store.commit({"quarantine": target.store.write_table("quarantine", quarantine)})
     rows = [(name, counts[name]["deleted"], counts[name]["upserted"]) for name in ("orders", "customers", "products")]
     return spark.createDataFrame(rows, "table_name string, deleted bigint, upserted bigint")
