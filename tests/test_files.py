@@ -52,3 +52,44 @@ def test_workbooks_to_extract_publishes_staged_rows(spark, medium, work):
     assert (stats["orders"].row_count > 0) == ("Orders" in kinds)
     assert (stats["customers"].row_count > 0) == ("Customers" in kinds)
     assert (stats["products"].row_count > 0) == ("Products" in kinds)
+
+
+def test_workbooks_to_extract_equals_extract_of_decoded_exports(spark, data_root, work, tmp_path_factory):
+    """The CSV staging hop loses nothing: same result as publishing directly decoded exports."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from sheetflow.plans import publish
+    from sheetflow.plans.workbooks import EXPORT_HEADERS, EXPORT_TABLES
+    from sheetflow.sources import xlsx
+
+    folder = os.path.join(data_root, "sf0.1")
+    files = pq.read_table(os.path.join(folder, "workbook_files.parquet")).to_pylist()
+    latest = {}
+    for f in files:
+        best = latest.get(f["path"])
+        if best is None or (f["modified_ts"], f["file_id"]) > (best["modified_ts"], best["file_id"]):
+            latest[f["path"]] = f
+    exports = {kind: [] for kind in EXPORT_HEADERS}
+    for f in latest.values():
+        try:
+            name, rows = xlsx.read_rows(f["content"])
+        except xlsx.UnreadableWorkbook:
+            continue
+        if name not in EXPORT_HEADERS or not rows or rows[0][1] != EXPORT_HEADERS[name]:
+            continue
+        width = len(EXPORT_HEADERS[name])
+        for _, cells, _ in rows[1:]:
+            exports[name].append([(cells[i] if i < len(cells) else None) for i in range(width)])
+    direct = str(tmp_path_factory.mktemp("decoded"))
+    for kind, records in exports.items():
+        cols = EXPORT_HEADERS[kind]
+        table = pa.table({c: pa.array([r[i] for r in records], pa.string()) for i, c in enumerate(cols)})
+        pq.write_table(table, os.path.join(direct, EXPORT_TABLES[kind] + ".parquet"))
+    expected = sorted(map(tuple, publish.extract_publish(spark, direct, os.path.join(work, "direct")).collect()))
+    got = sorted(map(tuple, files_job(spark, folder, os.path.join(work, "staged")).collect()))
+    assert got == expected
+
+
+def files_job(spark, folder, location):
+    return files.workbooks_to_extract(spark, folder, location)

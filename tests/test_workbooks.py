@@ -129,3 +129,19 @@ def test_scan_of_real_listing(spark, data_root, scale):
     typed = wb.workbook_scan_typed(spark, folder)
     assert typed.select("file_id").distinct().count() == len(readable)
     assert quarantined is not None
+
+
+def test_scan_equals_a_direct_decode(spark, medium):
+    import pyarrow.parquet as pq
+
+    expected = {}
+    for row in pq.read_table(os.path.join(medium, "workbook_files.parquet")).to_pylist():
+        try:
+            name, rows = xlsx.read_rows(row["content"])
+        except xlsx.UnreadableWorkbook:
+            continue
+        for n, cells, _ in rows:
+            expected[(row["file_id"], n)] = (row["path"], name, cells)
+    got = {(r.file_id, r.row_number): (r.path, r.sheet_name, list(r.cells))
+           for r in wb.workbook_scan(spark, medium).collect()}
+    assert got == expected
