@@ -7,8 +7,8 @@ executors; the output is one record per file (its status and first row)
 plus one record per sheet row, so a single decode pass feeds the scan, the
 type inference, the quarantine and the staging jobs.
 
-Arrow batches hold whole workbooks; for very large files lower
-``spark.sql.execution.arrow.maxRecordsPerBatch`` so a batch fits in memory.
+Arrow batches are bounded by bytes, so very large workbooks do not pile up
+in one batch (see :func:`decode_workbooks`).
 """
 
 from __future__ import annotations
@@ -64,20 +64,28 @@ def _decode(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], schema=_ARROW_SCHEMA)
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decode the first sheet of every listed workbook (one record per file plus one per row).
 
     File records have a NULL ``row_number``; their ``cells`` hold the first
     row (the header) and ``readable`` tells whether the content decoded.
+
+    Decoding is CPU-bound per file, while Parquet or ``binaryFile`` splits
+    pack many small workbooks into one task; the files are therefore spread
+    by ``file_id`` over ``partitions`` tasks (default: every core of the
+    cluster). The explicit count keeps adaptive execution from merging the
+    small binary partitions back together. Arrow batches are bounded by
+    bytes (64 MB unless the session sets its own limit), so a batch never
+    holds more workbook bytes than that, however large the files.
     """
-    listing = files.select("file_id", "path", "content")
-    # Decoding is CPU-bound per file; a listing that arrives in few splits
-    # (a handful of Parquet row groups) is spread over every core first.
-    # An explicit partition count keeps adaptive execution from merging
-    # the small binary partitions back together.
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if listing.rdd.getNumPartitions() < parallelism:
-        listing = listing.repartition(parallelism, "file_id")
+    spark = files.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(64 * 1024 * 1024))
+    n = partitions or spark.sparkContext.defaultParallelism
+    listing = files.select("file_id", "path", "content").repartition(n, "file_id")
     return listing.mapInArrow(_decode, DECODED_SCHEMA)
 
 
