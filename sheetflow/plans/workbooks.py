@@ -172,20 +172,27 @@ def stage_batch(
     # Decode once into a table in the shared folder: every later step reads it,
     # and a lost executor costs a re-read of that table, not a re-decode.
     decoded_path = f"{run}/_decoded"
-    decode_workbooks(picked).write.parquet(decoded_path)
+    # Partitioned by export kind (five values plus '_other'), so each kind's
+    # CSV write below reads only its own folder.
+    kinds = F.when(F.col("sheet_name").isin(list(EXPORT_HEADERS)), F.col("sheet_name")).otherwise(F.lit("_other"))
+    decode_workbooks(picked).withColumn("_kind", kinds).write.partitionBy("_kind").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
 
     reasons = quarantine_reasons(file_status(decoded))
     quarantine_path = f"{run}/_quarantine"
     reasons.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.parquet(quarantine_path)
     status = reasons.filter(F.col("reason").isNull())
-    rows = sheet_rows(decoded, with_kinds=True).join(status.select("file_id"), "file_id", "left_semi")
+    rows = (
+        decoded.filter(F.col("row_number").isNotNull())
+        .select("file_id", "path", "sheet_name", "row_number", "cells", "is_header", "kinds", "_kind")
+        .join(status.select("file_id"), "file_id", "left_semi")
+    )
     clash = rows.filter(F.array_contains("cells", null_token)).limit(1).count()
     if clash:
         raise ValueError(f"a cell equals the NULL token {null_token!r}; choose another token")
 
     for kind in EXPORT_HEADERS:
-        of_kind = rows.filter(F.col("sheet_name") == kind)
+        of_kind = rows.filter((F.col("_kind") == kind) & (F.col("sheet_name") == kind))
         records = _records(of_kind, kind).repartition("file_id").sortWithinPartitions("file_id", "row_number")
         # The header row is written as the first record of each file, so a
         # header-only workbook still gets its file; readers use header=true.
