@@ -59,11 +59,24 @@ def upsert_sql(definition: TableDefinition, staging: str) -> str:
     return f"INSERT INTO {quote(definition.name)} ({names}) SELECT {casts} FROM {quote(staging)} {conflict}"
 
 
+def hash_predicates(column: str, partitions: int) -> list[str]:
+    """One WHERE clause per partition, splitting rows of any key type by a hash of its text.
+
+    Spark's numeric range split needs a numeric or date key; text keys are
+    split with PostgreSQL's ``hashtext`` instead, so every partition gets a
+    similar share however the key values are distributed.
+    """
+    col = f"hashtext(CAST({quote(column)} AS TEXT))"
+    return [f"mod(abs({col}::bigint), {partitions}) = {i}" for i in range(partitions)]
+
+
 class JdbcTarget:
     """A database reached through JDBC (PostgreSQL statements)."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str]):
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str], write_connections: int = 32):
+        """``write_connections`` caps concurrent writer connections (Spark coalesces to it)."""
         self.spark, self.url, self.properties = spark, url, dict(properties)
+        self.write_connections = write_connections
 
     def _connection(self):
         jvm = self.spark.sparkContext._jvm
@@ -96,12 +109,28 @@ class JdbcTarget:
         (
             df.select(*definition.names).write.mode("overwrite")
             .option("truncate", "true").option("batchsize", str(batch_size))
+            .option("numPartitions", str(self.write_connections))
             .jdbc(self.url, quote(definition.name), properties=self.properties)
         )
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, partitions: int = 1, key: str | None = None) -> DataFrame:
+        """Read a table; with ``partitions > 1`` it is split on ``key`` by hash, one connection each."""
+        if partitions > 1 and key is not None:
+            return self.spark.read.jdbc(
+                self.url, quote(table), predicates=hash_predicates(key, partitions), properties=self.properties
+            )
         return self.spark.read.jdbc(self.url, quote(table), properties=self.properties)
 
+    def read_keys(self, table: str, keys: list[str], partitions: int = 1) -> DataFrame:
+        """The primary keys of ``table`` (only the key columns travel), read in parallel by hash."""
+        cols = ", ".join(quote(k) for k in keys)
+        query = f"(SELECT {cols} FROM {quote(table)}) AS k"
+        if partitions > 1:
+            return self.spark.read.jdbc(
+                self.url, query, predicates=hash_predicates(keys[0], partitions), properties=self.properties
+            )
+        return self.spark.read.jdbc(self.url, query, properties=self.properties)
+
     def sync(self, tables: list[tuple[TableDefinition, DataFrame]], batch_size: int = 10_000) -> None:
         """Mirror each resolved source (one row per key) into its table, all in one transaction."""
         run = uuid.uuid4().hex[:8]
@@ -111,7 +140,7 @@ class JdbcTarget:
             staging.append(stage)
             (
                 source.select(*definition.names).write.mode("errorifexists")
-                .option("batchsize", str(batch_size))
+                .option("batchsize", str(batch_size)).option("numPartitions", str(self.write_connections))
                 .jdbc(self.url, quote(stage), properties=self.properties)
             )
             statements += [delete_stale_sql(definition, stage), upsert_sql(definition, stage)]

@@ -75,3 +75,5 @@ def test_jdbc_statements_quote_and_key():
     assert 'ON CONFLICT ("product_id") DO UPDATE SET "product_name" = EXCLUDED."product_name"' in up
     assert jdbc.quote('we"ird') == '"we""ird"'
     assert "NOT EXISTS" in jdbc.delete_stale_sql(PRODUCTS_DB, "stage")
+    preds = jdbc.hash_predicates("customer_id", 4)
+    assert len(preds) == 4 and preds[3].endswith("4) = 3") and 'hashtext(CAST("customer_id" AS TEXT))' in preds[0]
