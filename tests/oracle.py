@@ -16,7 +16,7 @@ def _norm(v):
             return "NaN"
         return round(v, 9)
     if isinstance(v, Decimal):
-        return str(v.normalize()) if v == v.to_integral_value() or True else str(v)
+        return str(v.normalize())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):

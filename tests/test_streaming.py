@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pyarrow.parquet as pq
 
 from sheetflow.plans import models
@@ -46,7 +45,6 @@ def test_orders_stream_resumes_without_repeats_or_losses(spark, small, work, tmp
 
 
 def _expected_customers(folder):
-    con = duckdb.connect()
     rows = pq.read_table(os.path.join(folder, "shop_customers.parquet")).to_pylist()
     last = {}
     for r in rows:  # export order: later rows win
@@ -55,7 +53,6 @@ def _expected_customers(folder):
     for g in pq.read_table(os.path.join(folder, "geo_lookup.parquet")).to_pylist():
         geo.setdefault(g["country"], set()).add((g["country"], g["region"], g["currency"]))
     target = {r["customer_id"]: r for r in pq.read_table(os.path.join(folder, "target_customers.parquet")).to_pylist()}
-    del con
     return last, geo, target
 
 
