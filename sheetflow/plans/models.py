@@ -46,7 +46,7 @@ FROM c LEFT JOIN g ON c.country_code = g.country
 
 
 def customers_model_notebook(spark: SparkSession, folder: str) -> DataFrame:
-    """The notebook's customers: null tokens become NULL, and a NULL code matches a NULL country."""
+    """Customers as a spreadsheet reader sees them: null tokens become NULL, and a NULL code matches a NULL country."""
     return build_customers(
         read_table(spark, folder, "shop_customers"),
         read_table(spark, folder, "geo_lookup"),

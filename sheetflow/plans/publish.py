@@ -224,7 +224,7 @@ def database_overwrite(spark: SparkSession, folder: str, location: str | None =
 
 
 def database_sync(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Notebook database path: sync the three keyed tables in one commit; report per-table counts.
+    """Keyed-sync database path: sync the three keyed tables in one commit; report per-table counts.
 
     The customers target starts as ``target_customers`` of ``folder``; the
     orders and products targets are created.
