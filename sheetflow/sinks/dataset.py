@@ -3,7 +3,8 @@
 Layout under the dataset location::
 
     data/<table>/<write-id>/part-*.parquet   table data, written by Spark tasks
-    _versions/<version>.json                 commit record: table -> data folder
+    data/<table>/<write-id>/_bucket=<b>/     or hash buckets of a keyed table
+    _versions/<version>.json                 commit record: table -> data folder(s)
 
 A version becomes visible only when its commit record exists, and the record
 is written last, after every table of the version is complete. Readers take
@@ -22,11 +23,17 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetflow.session import HadoopFS
 
 
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The hash bucket of a key; the same in every run."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 class DatasetStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -58,11 +65,49 @@ class DatasetStore:
     def has_table(self, table: str) -> bool:
         return table in self.tables()
 
-    def read(self, table: str, version: str | None = None) -> DataFrame:
+    def read(self, table: str, version: str | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """A table of a version (the current one by default).
+
+        For a bucketed table, ``buckets`` limits the read to those buckets.
+        """
         tables = self.tables(version)
         if table not in tables:
             raise KeyError(f"{table} is not in the current version of {self.location}")
-        return self.spark.read.parquet(self._abs(tables[table]))
+        entry = tables[table]
+        if isinstance(entry, str):
+            return self.spark.read.parquet(self._abs(entry))
+        parts = entry["parts"]
+        chosen = [parts[str(b)] for b in (buckets if buckets is not None else sorted(map(int, parts)))
+                  if str(b) in parts]
+        if not chosen:
+            return self.spark.createDataFrame([], entry["schema"])
+        return self.spark.read.parquet(*[self._abs(p) for p in chosen])
+
+    def bucketing(self, table: str) -> tuple[list[str], int] | None:
+        """``(key columns, bucket count)`` of a bucketed table, else None."""
+        entry = self.tables().get(table)
+        return (entry["keys"], entry["buckets"]) if isinstance(entry, dict) else None
+
+    def write_buckets(self, table: str, df: DataFrame, keys: list[str], buckets: int, full: bool = False) -> dict:
+        """Write ``df`` hash-bucketed on ``keys``; returns the entry to pass to :meth:`commit`.
+
+        Rows go to bucket ``pmod(xxhash64(keys), buckets)``, one folder per
+        bucket present in ``df``. Committing the entry replaces exactly those
+        buckets of the table and keeps the others, so a change that touches
+        few keys rewrites few buckets; with ``full`` the entry replaces the
+        whole table.
+        """
+        rel = f"data/{table}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+        tagged = df.withColumn("_bucket", bucket_of(keys, buckets))
+        tagged.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(
+            f"{self.location}/{rel}"
+        )
+        present = [int(n.split("=", 1)[1]) for n in self.fs.list_names(f"{self.location}/{rel}")
+                   if n.startswith("_bucket=")]
+        return {
+            "keys": list(keys), "buckets": buckets, "schema": df.schema.simpleString(), "full": full,
+            "parts": {str(b): f"{rel}/_bucket={b}" for b in present},
+        }
 
     def _abs(self, path: str) -> str:
         return path if "://" in path or path.startswith("/") else f"{self.location}/{path}"
@@ -84,7 +129,14 @@ class DatasetStore:
         """
         parent = self.current_version()
         current = self.tables(parent) if keep else {}
-        current.update(tables)
+        for name, entry in tables.items():
+            before = current.get(name)
+            if (isinstance(entry, dict) and not entry.get("full") and isinstance(before, dict)
+                    and before["buckets"] == entry["buckets"]):
+                merged = dict(entry)
+                merged["parts"] = {**before["parts"], **entry["parts"]}
+                entry = merged
+            current[name] = entry
         notes = dict(self.manifest(parent).get("note", {})) if keep and parent else {}
         notes.update(note or {})
         # Versions are numbered; creating the record fails if another writer

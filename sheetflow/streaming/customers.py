@@ -2,7 +2,8 @@
 
 Each micro-batch is resolved to the last row per id in export order (file
 path, then row within the file), enriched from the country lookup, and
-applied to the table as one committed version. The table keeps each row's
+applied to the table as one committed version. The table is stored in hash
+buckets of ``customer_id``, so a batch rewrites only the buckets it touches. The table keeps each row's
 export position, so a row only replaces one that came earlier in export
 order, whatever order the batches arrive in. A batch already committed is
 skipped on replay, so a restart never applies a batch twice.
@@ -17,7 +18,7 @@ from sheetflow.operators.joins import broadcast_if_small, left_join
 from sheetflow.operators.latest import last_per_key, one_per_key
 from sheetflow.plans.sales import CUSTOMER_COLUMNS
 from sheetflow.session import new_work_dir
-from sheetflow.sinks.dataset import DatasetStore
+from sheetflow.sinks.dataset import DatasetStore, bucket_of
 from sheetflow.sources.exports import read_table, table_path
 from sheetflow.streaming.common import stream_table
 
@@ -32,8 +33,14 @@ def _with_position(df: DataFrame) -> DataFrame:
     return df
 
 
-def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id: int) -> None:
-    """Upsert one batch of positioned customer rows into the table of ``store``."""
+def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id: int, buckets: int = 64) -> None:
+    """Upsert one batch of positioned customer rows into the table of ``store``.
+
+    The table is kept hash-bucketed on ``customer_id``: a batch reads and
+    rewrites only the buckets its keys fall in (the first batch buckets a
+    table that was published unbucketed). The touched bucket numbers are at
+    most ``buckets`` values, so collecting them is bounded.
+    """
     if store.manifest().get("note", {}).get("batch_id", -1) >= batch_id:
         return  # committed before a restart
     last = last_per_key(batch, ["id"], _POS, ["id", "marketing_channel", "account_creation_method",
@@ -42,7 +49,15 @@ def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id:
     source = one_per_key(
         enriched.withColumnRenamed("id", "customer_id").select(*CUSTOMER_COLUMNS, *_POS), ["customer_id"]
     )
-    target = _with_position(store.read(_TABLE))
+    layout = store.bucketing(_TABLE)
+    if layout is None:
+        target = _with_position(store.read(_TABLE))
+    else:
+        source = source.withColumn("_b", bucket_of(["customer_id"], layout[1])).persist()
+        touched = [r[0] for r in source.select("_b").distinct().collect()]
+        source = source.drop("_b")
+        target = _with_position(store.read(_TABLE, buckets=touched))
+        buckets = layout[1]
     t = target.select("customer_id", *[F.col(c).alias(f"_t_{c}") for c in target.columns if c != "customer_id"],
                       F.lit(True).alias("_in_t"))
     s = source.select("customer_id", *[F.col(c).alias(f"_s_{c}") for c in source.columns if c != "customer_id"],
@@ -57,12 +72,12 @@ def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id:
     for c in CUSTOMER_COLUMNS[1:] + _POS:
         out.append(F.when(newer, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
     out.append(F.col("_t_crm_segment").alias("crm_segment"))
-    folder = store.write_table(_TABLE, j.select(*out))
-    store.commit({_TABLE: folder}, note={"batch_id": batch_id})
+    entry = store.write_buckets(_TABLE, j.select(*out), ["customer_id"], buckets, full=layout is None)
+    store.commit({_TABLE: entry}, note={"batch_id": batch_id})
 
 
 def customers_upsert_stream(spark: SparkSession, folder: str, location: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Stream the customer export into a copy of the published customers table; return the table."""
     base = location or new_work_dir(spark, "customers_upsert_stream")
     store = DatasetStore(spark, f"{base}/table")
@@ -74,7 +89,7 @@ def customers_upsert_stream(spark: SparkSession, folder: str, location: str | No
         *stream.columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     q = (
-        positioned.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, geo, bid))
+        positioned.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, geo, bid, buckets))
         .option("checkpointLocation", f"{base}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -56,9 +56,8 @@ def _expected_customers(folder):
     return last, geo, target
 
 
-def test_customers_upsert_stream(spark, small, work):
-    got = {r.customer_id: r for r in customers.customers_upsert_stream(spark, small, work).collect()}
-    last, geo, target = _expected_customers(small)
+def _check_customers(got, folder):
+    last, geo, target = _expected_customers(folder)
     assert set(got) == set(last) | set(target)
     for k, r in got.items():
         if k in last:
@@ -70,6 +69,11 @@ def test_customers_upsert_stream(spark, small, work):
             assert r.crm_segment == (target[k]["crm_segment"] if k in target else None)
         else:
             assert tuple(r) == tuple(target[k].values())
+
+
+def test_customers_upsert_stream(spark, small, work):
+    got = {r.customer_id: r for r in customers.customers_upsert_stream(spark, small, work).collect()}
+    _check_customers(got, small)
     # replaying the same stream changes nothing
     again = {r.customer_id: tuple(r) for r in customers.customers_upsert_stream(spark, small, work).collect()}
     assert again == {k: tuple(v) for k, v in got.items()}
@@ -84,3 +88,21 @@ def test_workbook_stream_stages_each_file_once(spark, medium, work):
     assert len(rows) == len(listed - quarantined)
     again = workbooks.workbook_stream_ingest(spark, medium, work)
     assert multiset(tuple(r) for r in again.collect()) == multiset(rows)
+
+
+def test_customer_upserts_rewrite_only_touched_buckets(spark, small, work, tmp_path_factory):
+    from sheetflow.sinks.dataset import DatasetStore
+
+    landing = str(tmp_path_factory.mktemp("landing"))
+    for name in ("geo_lookup", "target_customers"):
+        os.symlink(os.path.join(small, name + ".parquet"), os.path.join(landing, name + ".parquet"))
+    _land(small, landing, "shop_customers", 8, 7)
+    customers.customers_upsert_stream(spark, landing, work, max_files_per_trigger=1, buckets=64)
+    store = DatasetStore(spark, os.path.join(work, "table"))
+    before = store.tables()["customers"]["parts"]
+    _land(small, landing, "shop_customers", 8, 8)  # one more small file lands
+    result = customers.customers_upsert_stream(spark, landing, work, max_files_per_trigger=1, buckets=64)
+    after = store.tables()["customers"]["parts"]
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 0 < len(changed) < 64
+    _check_customers({r.customer_id: r for r in result.collect()}, small)
