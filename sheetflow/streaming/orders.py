@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.plans.sales import ORDER_COLUMNS, price_columns
+from sheetflow.functions.casts import decimal_from_text
+from sheetflow.plans.sales import ORDER_COLUMNS
 from sheetflow.session import new_work_dir
 from sheetflow.streaming.common import run_available, stream_table, use_disk_state
 
@@ -47,8 +48,8 @@ def maintain_orders(spark: SparkSession, orders: DataFrame, status: DataFrame, b
     """Run the three orders-table queries over everything available."""
     use_disk_state(spark)
     o = dedup_stream(orders).drop("purchase_ts").withColumnRenamed("id", "order_id")
-    o = price_columns(o.select(*[F.lit(None).cast("string").alias(c) if c in _STATUS else F.col(c)
-                                 for c in ORDER_COLUMNS])).drop(*_STATUS)
+    o = o.select(*[decimal_from_text(c).alias(c) if c in ("local_price", "usd_price") else F.col(c)
+                   for c in ORDER_COLUMNS if c not in _STATUS])
     run_available(o, f"{base}/_checkpoints/orders", f"{base}/orders_distinct")
     run_available(dedup_stream(status), f"{base}/_checkpoints/status", f"{base}/status_distinct")
 

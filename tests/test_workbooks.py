@@ -145,3 +145,21 @@ def test_scan_equals_a_direct_decode(spark, medium):
     got = {(r.file_id, r.row_number): (r.path, r.sheet_name, list(r.cells))
            for r in wb.workbook_scan(spark, medium).collect()}
     assert got == expected
+
+
+def test_changed_only_restages_edited_files(spark, work):
+    files = _sample_files()
+    first = _listing(spark, files)
+    wb.stage_files(spark, first, work)
+    manifest = wb.staged_manifest(spark, work)
+    # the geo workbook is uploaded again: same path, newer time, different bytes (made-up edit)
+    edited = workbook([("Geo_lookup", [(1, GEO_HEADER), (2, {0: ("is", "FR"), 1: ("is", "EMEA"), 2: ("is", "EUR")})])])
+    rows = [(i + 1, f"landing/{n}", dt.datetime(2024, 1, 1 + i), len(c), c) for i, (n, c) in enumerate(files)]
+    rows.append((100, "landing/geo.xlsx", dt.datetime(2024, 6, 1), len(edited), edited))
+    listing = spark.createDataFrame(
+        rows, "file_id bigint, path string, modified_ts timestamp_ntz, size_bytes bigint, content binary"
+    )
+    report = wb.stage_files(spark, listing, work, mode="changed_only", manifest=manifest).collect()
+    assert [(r.file_id, r.staged_rows) for r in report] == [(100, 1)]
+    current = {r.source_path: r.row_count for r in wb.staged_manifest(spark, work).collect()}
+    assert current["landing/geo.xlsx"] == 1 and len(current) == 3
