@@ -163,3 +163,50 @@ def test_changed_only_restages_edited_files(spark, work):
     assert [(r.file_id, r.staged_rows) for r in report] == [(100, 1)]
     current = {r.source_path: r.row_count for r in wb.staged_manifest(spark, work).collect()}
     assert current["landing/geo.xlsx"] == 1 and len(current) == 3
+
+
+def test_typed_quarantine_and_staging_match_a_direct_decode(spark, data_root, work):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_root, "sf0.1")
+    files = pq.read_table(os.path.join(folder, "workbook_files.parquet")).to_pylist()
+    types, reasons, staged, latest = {}, {}, {}, {}
+    for f in files:
+        best = latest.get(f["path"])
+        if best is None or (f["modified_ts"], f["file_id"]) > (best["modified_ts"], best["file_id"]):
+            latest[f["path"]] = f
+    for f in files:
+        try:
+            name, rows = xlsx.read_rows(f["content"])
+        except xlsx.UnreadableWorkbook:
+            reasons[f["file_id"]] = "unreadable"
+            continue
+        header = rows[0][1] if rows else []
+        if wb.EXPORT_HEADERS.get(name) != header:
+            reasons[f["file_id"]] = "header_mismatch"
+        elif latest[f["path"]]["file_id"] == f["file_id"]:
+            staged[f["file_id"]] = (name, len(rows) - 1)
+        for pos, col in enumerate(header):
+            if col is None:
+                continue
+            kinds = [r[2][pos] for r in rows[1:] if pos < len(r[1]) and r[1][pos] is not None]
+            if not kinds:
+                t = "string"
+            elif all(k == "date" for k in kinds):
+                t = "timestamp"
+            elif all(k == "int" for k in kinds):
+                t = "bigint"
+            elif all(k in ("int", "float") for k in kinds):
+                t = "double"
+            elif all(k == "bool" for k in kinds):
+                t = "boolean"
+            else:
+                t = "string"
+            types[(f["file_id"], pos + 1)] = (col, len(kinds), t)
+    got_types = {(r.file_id, r.position): (r.column_name, r.non_empty, r.inferred_type)
+                 for r in wb.workbook_scan_typed(spark, folder).collect()}
+    assert got_types == types
+    got_reasons = {r.file_id: r.reason for r in wb.workbook_quarantine(spark, folder).collect()}
+    assert got_reasons == reasons
+    report = {r.file_id: (r.export_kind, r.staged_rows) for r in wb.stage_workbooks(spark, folder, work).collect()}
+    assert report == staged
