@@ -109,6 +109,20 @@ class HadoopFS:
         """Delete a path this job created itself in the same run."""
         self._fs.delete(self._p(path), recursive)
 
+    def empty_files(self, folder: str, suffix: str) -> list[tuple[str, int]]:
+        """``(path, modification millis)`` of the zero-length files under ``folder`` ending in ``suffix``.
+
+        Walks the listing (metadata only, the same walk Spark's file index
+        does) and keeps just the empty files.
+        """
+        found = []
+        it = self._fs.listFiles(self._p(folder), True)
+        while it.hasNext():
+            st = it.next()
+            if st.getLen() == 0 and st.getPath().getName().endswith(suffix):
+                found.append((st.getPath().toString(), st.getModificationTime()))
+        return found
+
     def glob(self, pattern: str) -> list[str]:
         statuses = self._fs.globStatus(self._p(pattern)) or []
         return sorted(s.getPath().toString() for s in statuses)

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetflow.session import HadoopFS
 from sheetflow.sources import xlsx
 
 # Executors need no installed copy of the decoder: its functions travel by value.
@@ -102,20 +103,30 @@ def file_status(decoded: DataFrame) -> DataFrame:
     )
 
 
-def list_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> DataFrame:
     """A landing folder as a workbook listing: ``file_id, path, modified_ts, size_bytes, content``.
 
     ``file_id`` is a hash of path and modification time, so a re-upload under
-    the same path is a different file.
+    the same path is a different file. Spark's file sources skip zero-length
+    files, so those are added back from the folder's listing (as empty
+    content) and end up quarantined as unreadable instead of vanishing.
     """
     raw = (
-        spark.read.format("binaryFile").option("pathGlobFilter", glob)
+        spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
         .option("recursiveFileLookup", "true").load(folder)
+        .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
+                F.col("length").alias("size_bytes"), "content")
     )
+    empty = HadoopFS(spark, folder).empty_files(folder, suffix)
+    if empty:
+        rows = spark.createDataFrame(
+            [(p, ms) for p, ms in empty], "path string, millis bigint"
+        ).select(
+            "path", F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_ts"),
+            F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").cast("binary").alias("content"),
+        )
+        raw = raw.unionByName(rows)
     return raw.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
-        F.col("length").alias("size_bytes"),
-        "content",
+        F.xxhash64("path", F.col("modified_ts")).alias("file_id"),
+        "path", "modified_ts", "size_bytes", "content",
     )

@@ -210,3 +210,27 @@ def test_typed_quarantine_and_staging_match_a_direct_decode(spark, data_root, wo
     assert got_reasons == reasons
     report = {r.file_id: (r.export_kind, r.staged_rows) for r in wb.stage_workbooks(spark, folder, work).collect()}
     assert report == staged
+
+
+def test_landing_folder_listing_decodes(spark, tmp_path):
+    from sheetflow.sources.workbooks import list_workbooks
+
+    landing = tmp_path / "landing" / "2024-01"
+    landing.mkdir(parents=True)
+    for name, content in _sample_files():
+        (landing / name).write_bytes(content)
+    (landing / "notes.txt").write_text("not a workbook")
+    listing = list_workbooks(spark, str(tmp_path / "landing"))
+    assert listing.count() == len(_sample_files())
+    assert listing.select("file_id").distinct().count() == len(_sample_files())
+    rows = sheet_rows(decode_workbooks(listing)).collect()
+    by_name = {}
+    for r in rows:
+        by_name.setdefault(r.path.rsplit("/", 1)[-1], []).append(r.row_number)
+    assert sorted(by_name["geo.xlsx"]) == [1, 2, 3, 4]
+    assert "broken.xlsx" not in by_name and "empty.xlsx" not in by_name
+    from sheetflow.sources.workbooks import file_status
+
+    reasons = {r.path.rsplit("/", 1)[-1]: r.reason
+               for r in wb.quarantine_reasons(file_status(decode_workbooks(listing))).collect()}
+    assert reasons["empty.xlsx"] == "unreadable" and reasons["broken.xlsx"] == "unreadable"
