@@ -11,7 +11,7 @@ from sheetflow.operators.checks import TableDefinition, split_valid
 from sheetflow.plans.models import customers_model, products_model
 from sheetflow.plans.publish import extract_stats, publish_extract
 from sheetflow.plans.sales import PRODUCTS_EXTRACT
-from sheetflow.plans.workbooks import EXPORT_HEADERS, EXPORT_TABLES, stage_files
+from sheetflow.plans.workbooks import EXPORT_HEADERS, EXPORT_TABLES, stage_batch
 from sheetflow.session import HadoopFS, new_work_dir
 from sheetflow.sinks.csv import write_csv, write_single_csv
 from sheetflow.sinks.dataset import DatasetStore
@@ -117,8 +117,7 @@ def staged_exports(spark: SparkSession, run_folder: str) -> dict[str, DataFrame]
 def workbooks_to_extract(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Raw workbooks to a published extract: stage as CSV, combine per kind, build, check, publish."""
     base = location or new_work_dir(spark, "workbooks_to_extract")
-    stage_files(spark, read_table(spark, folder, "workbook_files"), f"{base}/staging")
-    runs = HadoopFS(spark, base).list_names(f"{base}/staging/files")
-    exports = staged_exports(spark, f"{base}/staging/files/{runs[-1]}")
+    _, _, run = stage_batch(spark, read_table(spark, folder, "workbook_files"), f"{base}/staging")
+    exports = staged_exports(spark, run)
     version = publish_extract(spark, exports, f"{base}/extract")
     return extract_stats(DatasetStore(spark, f"{base}/extract"), version)

@@ -184,7 +184,7 @@ def database_sources(exports: dict[str, DataFrame], withhold_repeats: bool):
     return sources, union_all(withheld)
 
 
-def database_stats(target, with_index: bool = True) -> DataFrame:
+def database_stats(target) -> DataFrame:
     """Per keyed table: rows, distinct key values and exact price sums, as read back."""
     o, c, p = (target.read(n) for n in ("orders", "customers", "products"))
     none_dec = F.lit(None).cast("decimal(20,2)")

@@ -235,10 +235,3 @@ def stage_workbooks(spark: SparkSession, folder: str, location: str | None = Non
 def staged_manifest(spark: SparkSession, location: str) -> DataFrame:
     """The manifest of the staging area at ``location``."""
     return DatasetStore(spark, f"{location.rstrip('/')}/manifest").read("staged_files")
-
-
-def read_staged_kind(spark: SparkSession, staged_folder: str, kind: str, null_token: str = NULL_TOKEN) -> DataFrame:
-    """All staged files of one export kind as text records (with ``file_id`` from the folder name)."""
-    from sheetflow.sources.csv import read_csv_text
-
-    return read_csv_text(spark, f"{staged_folder.rstrip('/')}/{kind}", null_token=null_token)
