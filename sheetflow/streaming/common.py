@@ -32,7 +32,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if HadoopFS(spark, path)._fs.getFileStatus(HadoopFS(spark, path)._p(path)).isFile():
+    if HadoopFS(spark, path).is_file(path):
         parent, base = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
