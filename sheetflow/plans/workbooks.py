@@ -235,3 +235,50 @@ def stage_workbooks(spark: SparkSession, folder: str, location: str | None = Non
 def staged_manifest(spark: SparkSession, location: str) -> DataFrame:
     """The manifest of the staging area at ``location``."""
     return DatasetStore(spark, f"{location.rstrip('/')}/manifest").read("staged_files")
+
+
+_SPARK_TYPES = {"timestamp": "timestamp_ntz", "bigint": "bigint", "double": "double", "boolean": "boolean",
+                "string": "string"}
+
+
+def typed_export(decoded: DataFrame, kind: str, types: dict[str, str] | None = None) -> DataFrame:
+    """The data rows of every valid workbook of one export kind as a typed table.
+
+    Column types are inferred over all files of the kind together (dates →
+    timestamp, whole numbers → bigint, other numbers → double, booleans →
+    boolean, anything mixed → string), or taken from ``types`` when given,
+    which skips the inference pass. Values that do not fit the column's
+    type become NULL. The inference is one aggregate whose result has one
+    row per column, so only that travels to the driver.
+    """
+    cols = EXPORT_HEADERS[kind]
+    valid = quarantine_reasons(file_status(decoded)).filter(
+        F.col("reason").isNull() & (F.col("sheet_name") == kind)
+    ).select("file_id")
+    rows = sheet_rows(decoded, with_kinds=True).filter(~F.col("is_header")).join(valid, "file_id", "left_semi")
+    if types is None:
+        cells = rows.select(F.posexplode(F.arrays_zip("cells", "kinds")).alias("pos", "c")).filter(
+            F.col("c.cells").isNotNull() & (F.col("pos") < len(cols))
+        )
+        inferred = cells.groupBy("pos").agg(
+            F.bool_and(F.col("c.kinds") == "date").alias("all_date"),
+            F.bool_and(F.col("c.kinds") == "int").alias("all_int"),
+            F.bool_and(F.col("c.kinds").isin("int", "float")).alias("all_num"),
+            F.bool_and(F.col("c.kinds") == "bool").alias("all_bool"),
+        ).collect()
+        types = {c: "string" for c in cols}
+        for r in inferred:
+            t = ("timestamp" if r.all_date else "bigint" if r.all_int else "double" if r.all_num
+                 else "boolean" if r.all_bool else "string")
+            types[cols[r.pos]] = t
+    out = []
+    for i, c in enumerate(cols):
+        text = F.try_element_at("cells", F.lit(i + 1))
+        t = _SPARK_TYPES[types.get(c, "string")]
+        if t == "boolean":
+            out.append(F.when(text == "TRUE", F.lit(True)).when(text == "FALSE", F.lit(False)).alias(c))
+        elif t == "string":
+            out.append(text.alias(c))
+        else:
+            out.append(text.try_cast(t).alias(c))
+    return rows.select(*out)

@@ -234,3 +234,22 @@ def test_landing_folder_listing_decodes(spark, tmp_path):
     reasons = {r.path.rsplit("/", 1)[-1]: r.reason
                for r in wb.quarantine_reasons(file_status(decode_workbooks(listing))).collect()}
     assert reasons["empty.xlsx"] == "unreadable" and reasons["broken.xlsx"] == "unreadable"
+
+
+def test_typed_export_infers_over_all_files_of_a_kind(spark):
+    # made-up order rows spread over two workbooks
+    a = workbook([("Orders", [(1, ORDERS_HEADER),
+                              (2, {0: ("n", 1), 1: ("is", "c1"), 3: ("d", 43831.25), 5: ("n", 9.5), 6: ("n", 10)})])])
+    b = workbook([("Orders", [(1, ORDERS_HEADER),
+                              (2, {0: ("n", 2), 1: ("n", 5), 3: ("d", 43832), 5: ("n", 3), 6: ("is", "n/a")})])])
+    decoded = decode_workbooks(_listing(spark, [("a.xlsx", a), ("b.xlsx", b)]))
+    typed = wb.typed_export(decoded, "Orders")
+    kinds = dict(typed.dtypes)
+    assert kinds["id"] == "bigint" and kinds["purchase_ts"] == "timestamp_ntz"
+    assert kinds["local_price"] == "double" and kinds["customer_id"] == "string"
+    assert kinds["usd_price"] == "string"  # one text cell makes the column text
+    rows = sorted(typed.collect(), key=lambda r: r.id)
+    assert [r.id for r in rows] == [1, 2]
+    assert rows[0].purchase_ts == dt.datetime(2020, 1, 1, 6, 0) and rows[1].local_price == 3.0
+    given = wb.typed_export(decoded, "Orders", types={"id": "string"})
+    assert dict(given.dtypes)["id"] == "string"
