@@ -47,6 +47,21 @@ class DatasetStore:
         return [n[: -len(".json")] for n in names if n.endswith(".json")]
 
     def current_version(self) -> str | None:
+        """The greatest committed version.
+
+        Starts from the hint the last commit left and probes forward, so the
+        cost does not grow with the number of commits (a long-running stream
+        commits once per micro-batch); without a hint, the records are listed.
+        """
+        hint_path = f"{self.location}/_versions/_latest"
+        try:
+            n = int(self.fs.read_text(hint_path).strip()) if self.fs.exists(hint_path) else 0
+        except Exception:  # an unreadable hint is treated as no hint
+            n = 0
+        if n and self.fs.exists(f"{self.location}/_versions/{n:012d}.json"):
+            while self.fs.exists(f"{self.location}/_versions/{n + 1:012d}.json"):
+                n += 1
+            return f"{n:012d}"
         v = self.versions()
         return v[-1] if v else None
 
@@ -145,6 +160,8 @@ class DatasetStore:
         record = {"tables": current, "parent": parent, "note": notes}
         self.fs.mkdirs(f"{self.location}/_versions")
         self.fs.write_text(f"{self.location}/_versions/{version}.json", json.dumps(record, sort_keys=True))
+        # A hint only: readers probe past it, so a stale or lost hint is harmless.
+        self.fs.write_text(f"{self.location}/_versions/_latest", str(int(version)), overwrite=True)
         return version
 
     def adopt(self, tables: dict[str, str]) -> str:
