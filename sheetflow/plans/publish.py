@@ -203,34 +203,44 @@ def database_stats(target) -> DataFrame:
     ])
 
 
-def database_overwrite(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def _keep_quarantine(spark, target, location, quarantine: DataFrame) -> None:
+    """Quarantined rows go beside the tables: into the dataset, or a folder for a database."""
+    if isinstance(target, ParquetTarget):
+        target.store.commit({"quarantine": target.store.write_table("quarantine", quarantine)})
+    else:
+        quarantine.write.parquet(f"{location or new_work_dir(spark, 'database_quarantine')}/quarantine")
+
+
+def database_overwrite(spark: SparkSession, folder: str, location: str | None = None, target=None) -> DataFrame:
     """Database path: replace each keyed table's rows in full; report the tables as read back.
 
-    Runs against a Parquet-backed keyed target at ``location`` (a fresh
-    folder under the shared root by default). The same steps run against a
-    database with :class:`~sheetflow.sinks.jdbc.JdbcTarget`.
+    ``target`` is a :class:`~sheetflow.sinks.jdbc.JdbcTarget` for a database,
+    or by default a Parquet-backed keyed target at ``location`` (a fresh
+    folder under the shared root when not given).
     """
-    target = ParquetTarget(spark, location or new_work_dir(spark, "database"))
+    target = target or ParquetTarget(spark, location or new_work_dir(spark, "database"))
     sources, quarantine = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=True)
     target.create_tables([d for d, _ in sources])
     sources = [(d, df.persist(StorageLevel.MEMORY_AND_DISK)) for d, df in sources]
     try:
         target.overwrite(sources, keys_checked=True)  # NULL and repeated keys were withheld
-        target.store.commit({"quarantine": target.store.write_table("quarantine", quarantine)})
+        _keep_quarantine(spark, target, location, quarantine)
     finally:
         for _, df in sources:
             df.unpersist()
     return database_stats(target)
 
 
-def database_sync(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+def database_sync(spark: SparkSession, folder: str, location: str | None = None, target=None) -> DataFrame:
     """Keyed-sync database path: sync the three keyed tables in one commit; report per-table counts.
 
-    The customers target starts as ``target_customers`` of ``folder``; the
-    orders and products targets are created.
+    With the default Parquet-backed target, the customers table starts as
+    ``target_customers`` of ``folder``; the orders and products tables are
+    created. A :class:`~sheetflow.sinks.jdbc.JdbcTarget` syncs into the
+    database's tables as they are, in one transaction.
     """
-    target = ParquetTarget(spark, location or new_work_dir(spark, "database"))
-    if "customers" not in target.definitions():
+    target = target or ParquetTarget(spark, location or new_work_dir(spark, "database"))
+    if isinstance(target, ParquetTarget) and "customers" not in target.definitions():
         from sheetflow.operators.checks import ColumnDef, TableDefinition
 
         published = TableDefinition(
@@ -239,7 +249,7 @@ def database_sync(spark: SparkSession, folder: str, location: str | None = None)
         target.adopt(published, table_path(folder, "target_customers"))
     sources, quarantine = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=False)
     counts = target.sync(sources, unique={"orders"})  # the dense index is unique by construction
-    target.store.commit({"quarantine": target.store.write_table("quarantine", quarantine)})
+    _keep_quarantine(spark, target, location, quarantine)
     rows = [(name, counts[name]["deleted"], counts[name]["upserted"]) for name in ("orders", "customers", "products")]
     return spark.createDataFrame(rows, "table_name string, deleted bigint, upserted bigint")
 

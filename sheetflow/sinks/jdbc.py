@@ -104,47 +104,85 @@ class JdbcTarget:
         """Create missing tables with their keys, committed before any rows are written."""
         self.execute([create_table_sql(d) for d in definitions])
 
-    def overwrite(self, definition: TableDefinition, df: DataFrame, batch_size: int = 10_000) -> None:
-        """Replace every row, keeping the table, its definition and its key (truncate, not drop)."""
-        (
-            df.select(*definition.names).write.mode("overwrite")
-            .option("truncate", "true").option("batchsize", str(batch_size))
+    def overwrite(self, tables: list[tuple[TableDefinition, DataFrame]], keys_checked: bool = False,
+                  batch_size: int = 10_000) -> None:
+        """Replace every row of each table, keeping the table, its definition and its key.
+
+        Tables are created first (DDL committed before any row is written),
+        then truncated and refilled in batches; the database's primary key
+        rejects repeated keys, so callers withhold them beforehand.
+        """
+        self.create_tables([d for d, _ in tables])
+        for definition, df in tables:
+            self._write(df.select(*definition.names), definition.name, "overwrite", batch_size, truncate=True)
+
+    def _write(self, df: DataFrame, table: str, mode: str, batch_size: int, truncate: bool = False) -> None:
+        writer = (
+            df.write.mode(mode).option("batchsize", str(batch_size))
             .option("numPartitions", str(self.write_connections))
-            .jdbc(self.url, quote(definition.name), properties=self.properties)
         )
+        if truncate:
+            writer = writer.option("truncate", "true")
+        writer.jdbc(self.url, quote(table), properties=self.properties)
+
+    def _read(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        if predicates:
+            return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self.properties)
+        return self.spark.read.jdbc(self.url, source, properties=self.properties)
 
     def read(self, table: str, partitions: int = 1, key: str | None = None) -> DataFrame:
         """Read a table; with ``partitions > 1`` it is split on ``key`` by hash, one connection each."""
-        if partitions > 1 and key is not None:
-            return self.spark.read.jdbc(
-                self.url, quote(table), predicates=hash_predicates(key, partitions), properties=self.properties
-            )
-        return self.spark.read.jdbc(self.url, quote(table), properties=self.properties)
+        preds = hash_predicates(key, partitions) if partitions > 1 and key is not None else None
+        return self._read(quote(table), preds)
 
     def read_keys(self, table: str, keys: list[str], partitions: int = 1) -> DataFrame:
         """The primary keys of ``table`` (only the key columns travel), read in parallel by hash."""
         cols = ", ".join(quote(k) for k in keys)
-        query = f"(SELECT {cols} FROM {quote(table)}) AS k"
-        if partitions > 1:
-            return self.spark.read.jdbc(
-                self.url, query, predicates=hash_predicates(keys[0], partitions), properties=self.properties
-            )
-        return self.spark.read.jdbc(self.url, query, properties=self.properties)
-
-    def sync(self, tables: list[tuple[TableDefinition, DataFrame]], batch_size: int = 10_000) -> None:
-        """Mirror each resolved source (one row per key) into its table, all in one transaction."""
+        preds = hash_predicates(keys[0], partitions) if partitions > 1 else None
+        return self._read(f"(SELECT {cols} FROM {quote(table)}) AS k", preds)
+
+    def sync(self, tables: list[tuple[TableDefinition, DataFrame]], allow_delete_all: bool = False,
+             unique: set[str] = frozenset(), batch_size: int = 10_000, read_partitions: int = 16) -> dict:
+        """Mirror each source into its table: delete vanished keys, upsert every row; one transaction.
+
+        Spark resolves each source to one row per key, counts the keys the
+        target will lose (an anti join against the target's keys, read in
+        parallel) and writes the resolved rows to staging tables; then one
+        transaction creates missing tables, deletes and upserts for every
+        table, and commits once. Returns ``{table: {'deleted', 'upserted'}}``.
+        """
+        from pyspark.sql import functions as F
+
+        from sheetflow.operators import sync as ops
+
+        self.create_tables([d for d, _ in tables])
         run = uuid.uuid4().hex[:8]
-        statements, staging = [], []
-        for definition, source in tables:
-            stage = f"_stage_{definition.name}_{run}"
-            staging.append(stage)
-            (
-                source.select(*definition.names).write.mode("errorifexists")
-                .option("batchsize", str(batch_size)).option("numPartitions", str(self.write_connections))
-                .jdbc(self.url, quote(stage), properties=self.properties)
-            )
-            statements += [delete_stale_sql(definition, stage), upsert_sql(definition, stage)]
+        statements, staging, counts = [], [], {}
         try:
-            self.execute([create_table_sql(d) for d, _ in tables] + statements)
+            for definition, source in tables:
+                keys = list(definition.primary_key)
+                null_key = F.lit(False)
+                for k in keys:
+                    null_key = null_key | F.col(k).isNull()
+                checked = source.agg(F.count(F.lit(1)).alias("rows"), F.count_if(null_key).alias("nulls")).first()
+                if checked["rows"] == 0 and not allow_delete_all:
+                    raise ValueError(f"{definition.name}: empty source would delete every row")
+                if checked["nulls"]:
+                    raise ValueError(f"{definition.name}: source has a NULL key; nothing was applied")
+                resolved = source.select(*definition.names)
+                if definition.name not in unique:
+                    resolved = ops.resolve_source(resolved, keys)
+                target_keys = self.read_keys(definition.name, keys, read_partitions)
+                counts[definition.name] = {
+                    "deleted": ops.stale_keys(target_keys, resolved, keys).count(),
+                    "upserted": checked["rows"],
+                }
+                stage = f"_stage_{definition.name}_{run}"
+                staging.append(stage)
+                self._write(resolved, stage, "errorifexists", batch_size)
+                statements += [delete_stale_sql(definition, stage), upsert_sql(definition, stage)]
+            self.execute(statements)
         finally:
-            self.execute([f"DROP TABLE IF EXISTS {quote(s)}" for s in staging])
+            if staging:
+                self.execute([f"DROP TABLE IF EXISTS {quote(s)}" for s in staging])
+        return counts
