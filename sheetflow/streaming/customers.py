@@ -50,12 +50,13 @@ def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id:
         enriched.withColumnRenamed("id", "customer_id").select(*CUSTOMER_COLUMNS, *_POS), ["customer_id"]
     )
     layout = store.bucketing(_TABLE)
+    cached = None
     if layout is None:
         target = _with_position(store.read(_TABLE))
     else:
-        source = source.withColumn("_b", bucket_of(["customer_id"], layout[1])).persist()
-        touched = [r[0] for r in source.select("_b").distinct().collect()]
-        source = source.drop("_b")
+        cached = source.withColumn("_b", bucket_of(["customer_id"], layout[1])).persist()
+        touched = [r[0] for r in cached.select("_b").distinct().collect()]
+        source = cached.drop("_b")
         target = _with_position(store.read(_TABLE, buckets=touched))
         buckets = layout[1]
     t = target.select("customer_id", *[F.col(c).alias(f"_t_{c}") for c in target.columns if c != "customer_id"],
@@ -72,8 +73,12 @@ def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id:
     for c in CUSTOMER_COLUMNS[1:] + _POS:
         out.append(F.when(newer, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
     out.append(F.col("_t_crm_segment").alias("crm_segment"))
-    entry = store.write_buckets(_TABLE, j.select(*out), ["customer_id"], buckets, full=layout is None)
-    store.commit({_TABLE: entry}, note={"batch_id": batch_id})
+    try:
+        entry = store.write_buckets(_TABLE, j.select(*out), ["customer_id"], buckets, full=layout is None)
+        store.commit({_TABLE: entry}, note={"batch_id": batch_id})
+    finally:
+        if cached is not None:
+            cached.unpersist()
 
 
 def customers_upsert_stream(spark: SparkSession, folder: str, location: str | None = None,
