@@ -25,6 +25,7 @@ def test_job_matches_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), medium, sql)
 
 
+# made-up price texts covering each rule of the conversion
 DECIMAL_CASES = [
     ("2.675", Decimal("2.68")),
     ("-0.005", Decimal("-0.01")),
@@ -57,6 +58,7 @@ def test_decimal_rule_ignores_ansi_setting(spark):
     spark.conf.unset("spark.sql.ansi.enabled")
 
 
+# made-up dollar texts
 INT_CASES = [
     ("12.5", None), ("12.0", None), ("free", None), ("2147483648", None), (" 49 ", 49),
     ("1,299", None), ("-5", -5), ("NULL", None), ("", None), ("2147483647", 2147483647),

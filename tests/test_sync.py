@@ -27,6 +27,7 @@ def test_missing_target_gives_no_keys(spark, work):
 
 
 def _frames(spark):
+    # made-up target and source rows
     target = spark.createDataFrame(
         [("1", "a", "s1"), ("2", "b", "s2"), ("3", "c", "s3"), ("4", "d", "s4")], "k string, v string, extra string"
     )

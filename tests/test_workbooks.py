@@ -61,6 +61,7 @@ GEO_HEADER = {i: ("is", c) for i, c in enumerate(wb.EXPORT_HEADERS["Geo_lookup"]
 
 
 def _sample_files():
+    # made-up workbooks, including deliberately truncated and empty content
     geo_rows = [(1, GEO_HEADER), (2, {0: ("is", "DE"), 1: ("is", "EMEA"), 2: ("is", "EUR")}),
                 (3, {0: ("is", ""), 1: ("is", 'say "hi", ok'), 2: ("is", "two\nlines")}),
                 (4, {0: ("is", " NA "), 2: ("is", "USD")})]
