@@ -93,3 +93,23 @@ def test_workbooks_to_extract_equals_extract_of_decoded_exports(spark, data_root
 
 def files_job(spark, folder, location):
     return files.workbooks_to_extract(spark, folder, location)
+
+
+def test_typed_load_binds_by_position_not_by_name(spark, work):
+    from sheetflow.plans.sales import PRODUCTS_EXTRACT
+    from sheetflow.sinks.csv import write_csv
+    from sheetflow.sources.csv import load_csv_typed
+
+    # made-up rows under a header whose names match nothing in the definition
+    df = spark.createDataFrame(
+        [("p1", "Pad", "mice", 'a, "b"\nc', " 49 "), ("NULL", None, "x", "", "12.5"), ("p3", "", "y", "s", "NULL")],
+        "c1 string, c2 string, c3 string, c4 string, c5 string",
+    )
+    path = os.path.join(work, "products_csv")
+    write_csv(df, path, null_token="NULL")
+    loaded, rejected = load_csv_typed(spark, path, PRODUCTS_EXTRACT, null_token="NULL")
+    assert loaded.columns == PRODUCTS_EXTRACT.names
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(
+        [("p1", "Pad", "mice", 'a, "b"\nc', 49), ("p3", "", "y", "s", None)], key=str
+    )
+    assert [(r.product_id, r.column_name) for r in rejected.collect()] == [(None, "price_USD")]
