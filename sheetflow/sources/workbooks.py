@@ -114,19 +114,20 @@ def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> D
     raw = (
         spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
         .option("recursiveFileLookup", "true").load(folder)
-        .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
+        .select("path", F.unix_millis("modificationTime").alias("_millis"),
                 F.col("length").alias("size_bytes"), "content")
     )
     empty = HadoopFS(spark, folder).empty_files(folder, suffix)
     if empty:
-        rows = spark.createDataFrame(
-            [(p, ms) for p, ms in empty], "path string, millis bigint"
-        ).select(
-            "path", F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_ts"),
-            F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").cast("binary").alias("content"),
+        rows = spark.createDataFrame(empty, "path string, _millis bigint").select(
+            "path", "_millis", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").cast("binary").alias("content"),
         )
         raw = raw.unionByName(rows)
+    # The id hashes the instant (epoch milliseconds), so it does not depend on the session time zone.
     return raw.select(
-        F.xxhash64("path", F.col("modified_ts")).alias("file_id"),
-        "path", "modified_ts", "size_bytes", "content",
+        F.xxhash64("path", "_millis").alias("file_id"),
+        "path",
+        F.timestamp_millis("_millis").cast("timestamp_ntz").alias("modified_ts"),
+        "size_bytes",
+        "content",
     )
