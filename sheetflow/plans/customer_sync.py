@@ -75,12 +75,6 @@ def sync_change_set(spark: SparkSession, folder: str) -> DataFrame:
     return ops.change_set(read_table(spark, folder, TARGET), _resolved(spark, folder), KEYS, CUSTOMER_COLUMNS[1:])
 
 
-def synced_customers(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Delete vanished keys, then upsert: the published table after a sync."""
-    resolved = ops.resolve_source(source, KEYS)
-    return ops.upsert(ops.delete_stale(target, resolved, KEYS), resolved, KEYS, CUSTOMER_COLUMNS)
-
-
 def sync_into_store(store: DatasetStore, table: str, source: DataFrame, keys: list[str],
                     declared: list[str], allow_delete_all: bool = False) -> dict:
     """Sync ``source`` into ``table`` of ``store`` and commit it as one new version.
