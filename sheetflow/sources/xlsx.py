@@ -53,6 +53,11 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+# Characters XML cannot carry are written as _xHHHH_ in spreadsheet strings (a literal
+# "_x" sequence is itself written as _x005F_x...).
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
 def _text_of(elem) -> str:
     """Concatenated text of the ``t`` runs of a string item, skipping phonetic runs."""
     parts = []
@@ -62,7 +67,8 @@ def _text_of(elem) -> str:
         elif child.tag == _NS + "r":
             for t in child.iter(_NS + "t"):
                 parts.append(t.text or "")
-    return "".join(parts)
+    text = "".join(parts)
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
 
 
 def _format_kind(code: str) -> str | None:

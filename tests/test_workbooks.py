@@ -254,3 +254,9 @@ def test_typed_export_infers_over_all_files_of_a_kind(spark):
     assert rows[0].purchase_ts == dt.datetime(2020, 1, 1, 6, 0) and rows[1].local_price == 3.0
     given = wb.typed_export(decoded, "Orders", types={"id": "string"})
     assert dict(given.dtypes)["id"] == "string"
+
+
+def test_escaped_control_characters_are_decoded():
+    # made-up text: a carriage return and a literal "_x" sequence as spreadsheets encode them
+    content = workbook([("S", [(1, {0: ("is", "a_x000D_b"), 1: ("is", "keep _x005F_x0041_ literal")})])])
+    assert xlsx.read_rows(content)[1][0][1] == ["a\rb", "keep _x0041_ literal"]
