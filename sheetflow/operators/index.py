@@ -2,11 +2,16 @@
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
 Instead the rows are range-partitioned and sorted on the order (plus a
-tie-breaker, so that even a run of identical rows can be split across
-partitions), checkpointed so the sampled range boundaries stay fixed, and
-numbered as ``partition offset + position in partition``. Only one count per
-partition travels to a tiny window; the offsets are joined back by broadcast
-(their size is the number of partitions, not the data).
+tie-breaker, so that even a run of identical rows is split across
+partitions) and written once as Parquet in the shared folder: one file per
+range partition, named by partition number, rows in sorted order. Reading
+that table back, Parquet's file name and row position inside the file give
+every row's place: ``offset of its file + row position``. Only one count
+per file travels to a tiny window; the offsets are joined back by broadcast
+(their size is the number of files, not the data).
+
+The written table also cuts the lineage: a lost executor costs a re-read,
+not a recomputation of the upstream plan.
 """
 
 from __future__ import annotations
@@ -14,9 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetflow.session import ensure_checkpoint_dir
-
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
+from sheetflow.session import new_work_dir
 
 
 def with_dense_index(
@@ -24,15 +27,19 @@ def with_dense_index(
     order: list,
     index_col: str = "index",
     num_partitions: int | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """``df`` with ``index_col`` first: each row's 0-based position in ``order``.
 
     ``order`` is a list of column names (ascending, nulls first) or sort
     expressions. Positions run 0..n-1 without gaps whatever the partitioning;
     rows equal on the whole order take consecutive positions in any order.
+    The sorted rows are written to ``location`` (a fresh folder under the
+    shared checkpoint root by default).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    columns = df.columns
+    path = location or new_work_dir(spark, "dense_index")
     sort = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     sort.append(F.col("_tie").asc())
     staged = df.withColumn("_tie", F.monotonically_increasing_id())
@@ -41,23 +48,21 @@ def with_dense_index(
         if num_partitions
         else staged.repartitionByRange(*sort)
     )
-    # A reliable checkpoint in the shared folder: survives executor loss and
-    # fixes both the partition boundaries and the order inside each partition.
-    staged = staged.sortWithinPartitions(*sort).drop("_tie").checkpoint(eager=True)
-
-    tagged = staged.select(
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-        *[F.col(c) for c in staged.columns],
+    # Spark names each output file after its task's partition (part-00000-..., then c000, c001
+    # for split files), so file names sort in range order and rows keep their sorted order.
+    staged.sortWithinPartitions(*sort).drop("_tie").write.parquet(path)
+
+    written = spark.read.parquet(path)
+    placed = written.select(
+        *columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_pos")
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"),
-    ).fillna(0, ["_off"])
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    indexed = tagged.join(F.broadcast(offsets), "_pid").select(
-        (F.col("_off") + local).alias(index_col), *[F.col(c) for c in staged.columns]
+        "_file",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    return placed.join(F.broadcast(offsets), "_file").select(
+        (F.col("_off") + F.col("_pos")).alias(index_col), *columns
     )
-    return indexed

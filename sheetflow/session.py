@@ -41,14 +41,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``df.checkpoint()`` usable: point the context at ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        checkpoint_root(spark)
-    return sc.getCheckpointDir()
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/sheetflow/{job}/{uuid.uuid4().hex}"

@@ -13,12 +13,17 @@ def _skewed(spark, n=6000):
     return hot.unionByName(rest)
 
 
-def test_dense_index_splits_a_run_of_identical_rows(spark):
+def test_dense_index_splits_a_run_of_identical_rows(spark, work):
+    import os
+
+    import pyarrow.parquet as pq
+
     df = _skewed(spark)
-    indexed = with_dense_index(df, ["k", "v"], num_partitions=6)
-    sizes = [r["count"] for r in indexed.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    where = os.path.join(work, "indexed")
+    indexed = with_dense_index(df, ["k", "v"], num_partitions=6, location=where)
+    sizes = [pq.read_metadata(os.path.join(where, f)).num_rows for f in os.listdir(where) if f.endswith(".parquet")]
     assert sum(sizes) == 6000
-    assert max(sizes) < 2000  # the 2000 identical rows did not stay in one partition
+    assert max(sizes) < 2000  # the 2000 identical rows were not written by one task
     got = sorted(r["index"] for r in indexed.select("index").collect())
     assert got == list(range(6000))
 
