@@ -163,7 +163,12 @@ SELECT 'products', count(*), count(DISTINCT product_id), NULL, NULL, CAST(sum(pr
 
 
 def database_sources(exports: dict[str, DataFrame], withhold_repeats: bool):
-    """``(sources, quarantine)``: the three keyed sources and the rows withheld from them."""
+    """``(sources, quarantine, cached)``: the keyed sources, the rows withheld from them, and the
+    frames kept in cache for both (the caller unpersists ``cached`` when the writes are done).
+
+    Each model is computed once and persisted (memory, spilling to disk): the published rows and
+    the quarantined rows are two filters over it.
+    """
     star = build_star(exports)
     indexed = with_dense_index(star["orders"], ORDER_COLUMNS, "index")
     candidates = [
@@ -171,9 +176,11 @@ def database_sources(exports: dict[str, DataFrame], withhold_repeats: bool):
         (CUSTOMERS_DB, star["customers"]),
         (PRODUCTS_DB, star["products"].drop("specs")),
     ]
-    sources, withheld = [], []
+    sources, withheld, cached = [], [], []
     for definition, df in candidates:
-        valid, bad = split_valid(df.select(*definition.names), definition, check_length=False)
+        model = df.select(*definition.names).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(model)
+        valid, bad = split_valid(model, definition, check_length=False)
         withheld.append(_quarantine_rows(definition.name, bad))
         if withhold_repeats:
             valid, repeated = withhold_repeated_keys(valid, list(definition.primary_key))
@@ -181,7 +188,7 @@ def database_sources(exports: dict[str, DataFrame], withhold_repeats: bool):
                 definition.name, repeated.withColumn("rules", F.array(F.lit("repeated_key")))
             ))
         sources.append((definition, valid))
-    return sources, union_all(withheld)
+    return sources, union_all(withheld), cached
 
 
 def database_stats(target) -> DataFrame:
@@ -219,14 +226,12 @@ def database_overwrite(spark: SparkSession, folder: str, location: str | None =
     folder under the shared root when not given).
     """
     target = target or ParquetTarget(spark, location or new_work_dir(spark, "database"))
-    sources, quarantine = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=True)
-    target.create_tables([d for d, _ in sources])
-    sources = [(d, df.persist(StorageLevel.MEMORY_AND_DISK)) for d, df in sources]
+    sources, quarantine, cached = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=True)
     try:
         target.overwrite(sources, keys_checked=True)  # NULL and repeated keys were withheld
         _keep_quarantine(spark, target, location, quarantine)
     finally:
-        for _, df in sources:
+        for df in cached:
             df.unpersist()
     return database_stats(target)
 
@@ -247,9 +252,13 @@ def database_sync(spark: SparkSession, folder: str, location: str | None = None,
             "customers", CUSTOMERS_DB.columns + (ColumnDef("crm_segment"),), CUSTOMERS_DB.primary_key
         )
         target.adopt(published, table_path(folder, "target_customers"))
-    sources, quarantine = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=False)
-    counts = target.sync(sources, unique={"orders"})  # the dense index is unique by construction
-    _keep_quarantine(spark, target, location, quarantine)
+    sources, quarantine, cached = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=False)
+    try:
+        counts = target.sync(sources, unique={"orders"})  # the dense index is unique by construction
+        _keep_quarantine(spark, target, location, quarantine)
+    finally:
+        for df in cached:
+            df.unpersist()
     rows = [(name, counts[name]["deleted"], counts[name]["upserted"]) for name in ("orders", "customers", "products")]
     return spark.createDataFrame(rows, "table_name string, deleted bigint, upserted bigint")
 

@@ -39,15 +39,18 @@ class ParquetTarget:
         return self.spark.createDataFrame([], d.spark_schema())
 
     def create_tables(self, definitions: list[TableDefinition]) -> None:
-        """Create the missing tables (empty, with their definitions) as one commit."""
+        """Declare the missing tables, as one commit, before any of their rows are written.
+
+        A declared table has its definition (columns, types, key) in the
+        commit record and reads as empty until its first rows are committed.
+        """
         known = self.definitions()
-        missing = [d for d in definitions if d.name not in known or not self.store.has_table(d.name)]
+        missing = [d for d in definitions if d.name not in known]
         if not missing:
             return
-        written = {d.name: self.store.write_table(d.name, self._empty(d)) for d in missing}
         defs = {n: _to_json(d) for n, d in known.items()}
         defs.update({d.name: _to_json(d) for d in missing})
-        self.store.commit(written, note={"definitions": defs})
+        self.store.commit({}, note={"definitions": defs})
 
     def adopt(self, definition: TableDefinition, path: str) -> None:
         """Take existing Parquet data as the current content of a table (no copy)."""
@@ -56,6 +59,10 @@ class ParquetTarget:
         self.store.commit({definition.name: path}, note={"definitions": defs})
 
     def read(self, table: str) -> DataFrame:
+        if not self.store.has_table(table):
+            definitions = self.definitions()
+            if table in definitions:
+                return self._empty(definitions[table])
         return self.store.read(table)
 
     def _check_keys(self, d: TableDefinition, df: DataFrame) -> None:

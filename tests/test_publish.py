@@ -55,11 +55,13 @@ def test_database_sync_refuses_bad_source_and_changes_nothing(spark, medium, wor
     target = ParquetTarget(spark, work)
     pub.database_sync(spark, medium, work)
     before = target.store.current_version()
-    sources, _ = pub.database_sources(read_exports(spark, medium, pub._SALES), withhold_repeats=False)
+    sources, _, cached = pub.database_sources(read_exports(spark, medium, pub._SALES), withhold_repeats=False)
     broken = [(d, df.limit(0)) if d.name == "products" else (d, df) for d, df in sources]
     with pytest.raises(ValueError):
         target.sync(broken)
     assert target.store.current_version() == before
+    for df in cached:
+        df.unpersist()
 
 
 def test_jdbc_statements_quote_and_key():
