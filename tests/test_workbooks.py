@@ -260,3 +260,38 @@ def test_escaped_control_characters_are_decoded():
     # made-up text: a carriage return and a literal "_x" sequence as spreadsheets encode them
     content = workbook([("S", [(1, {0: ("is", "a_x000D_b"), 1: ("is", "keep _x005F_x0041_ literal")})])])
     assert xlsx.read_rows(content)[1][0][1] == ["a\rb", "keep _x0041_ literal"]
+
+
+def test_staged_csv_reads_back_exactly(spark, data_root, work):
+    """Every staged record of every kind equals the decoded workbook row it came from."""
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from sheetflow.sources.csv import read_csv_text
+
+    folder = os.path.join(data_root, "sf0.1")
+    files = pq.read_table(os.path.join(folder, "workbook_files.parquet")).to_pylist()
+    latest = {}
+    for f in files:
+        best = latest.get(f["path"])
+        if best is None or (f["modified_ts"], f["file_id"]) > (best["modified_ts"], best["file_id"]):
+            latest[f["path"]] = f
+    expected = {kind: Counter() for kind in wb.EXPORT_HEADERS}
+    for f in latest.values():
+        try:
+            name, rows = xlsx.read_rows(f["content"])
+        except xlsx.UnreadableWorkbook:
+            continue
+        if wb.EXPORT_HEADERS.get(name) != (rows[0][1] if rows else None):
+            continue
+        width = len(wb.EXPORT_HEADERS[name])
+        for _, cells, _ in rows[1:]:
+            expected[name][(f["file_id"],) + tuple(cells[i] if i < len(cells) else None for i in range(width))] += 1
+    _, _, run = wb.stage_batch(spark, spark.read.parquet(os.path.join(folder, "workbook_files.parquet")), work)
+    for kind, cols in wb.EXPORT_HEADERS.items():
+        if not expected[kind]:
+            continue
+        back = read_csv_text(spark, os.path.join(run, kind), columns=cols)
+        got = Counter(tuple(r) for r in back.select("file_id", *cols).collect())
+        assert got == expected[kind], kind
