@@ -18,12 +18,15 @@ matching status row has arrived.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetflow.functions.casts import decimal_from_text
 from sheetflow.plans.sales import ORDER_COLUMNS
-from sheetflow.session import new_work_dir
+from sheetflow.session import HadoopFS, new_work_dir
 from sheetflow.streaming.common import run_available, stream_table, use_disk_state
 
 _STATUS = ["purchase_ts", "ship_ts", "delivery_ts", "refund_ts"]
@@ -41,7 +44,7 @@ def orders_stream_dedup(spark: SparkSession, folder: str, location: str | None =
     base = location or new_work_dir(spark, "orders_stream_dedup")
     stream = stream_table(spark, folder, "shop_orders", max_files_per_trigger)
     run_available(dedup_stream(stream), f"{base}/_checkpoint", f"{base}/distinct")
-    return spark.read.parquet(f"{base}/distinct")
+    return _read(spark, base, "distinct", stream.schema)
 
 
 def maintain_orders(spark: SparkSession, orders: DataFrame, status: DataFrame, base: str) -> None:
@@ -52,23 +55,44 @@ def maintain_orders(spark: SparkSession, orders: DataFrame, status: DataFrame, b
                    for c in ORDER_COLUMNS if c not in _STATUS])
     run_available(o, f"{base}/_checkpoints/orders", f"{base}/orders_distinct")
     run_available(dedup_stream(status), f"{base}/_checkpoints/status", f"{base}/status_distinct")
+    _write_schemas(spark, base, o.schema.json(), status.schema.json())
 
-    schema_o = spark.read.parquet(f"{base}/orders_distinct").schema
-    schema_s = spark.read.parquet(f"{base}/status_distinct").schema
-    left = spark.readStream.schema(schema_o).parquet(f"{base}/orders_distinct")
-    right = spark.readStream.schema(schema_s).parquet(f"{base}/status_distinct").withColumnRenamed("order_id", "_sid")
+    left = spark.readStream.schema(o.schema).parquet(f"{base}/orders_distinct")
+    right = spark.readStream.schema(status.schema).parquet(f"{base}/status_distinct") \
+        .withColumnRenamed("order_id", "_sid")
     pairs = left.join(right, left["order_id"] == right["_sid"]).select(*ORDER_COLUMNS)
     run_available(pairs, f"{base}/_checkpoints/pairs", f"{base}/pairs")
 
 
+def _write_schemas(spark: SparkSession, base: str, orders_schema: str, status_schema: str) -> None:
+    fs = HadoopFS(spark, base)
+    for name, schema in (("orders", orders_schema), ("status", status_schema)):
+        path = f"{base}/_schemas/{name}.json"
+        if not fs.exists(path):
+            fs.write_text(path, schema)
+
+
+def _read(spark: SparkSession, base: str, folder: str, schema: StructType) -> DataFrame:
+    # File-sink folders are read through their commit log; the schema is given so a folder
+    # that has received no rows yet reads as empty instead of failing to infer one.
+    path = f"{base}/{folder}"
+    if not HadoopFS(spark, path).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_orders(spark: SparkSession, base: str) -> DataFrame:
     """The orders table as maintained at ``base``: pairs, plus orders with no status yet."""
-    orders = spark.read.parquet(f"{base}/orders_distinct")
-    status_ids = spark.read.parquet(f"{base}/status_distinct").select(F.col("order_id").alias("_sid"))
+    fs = HadoopFS(spark, base)
+    o_schema = StructType.fromJson(json.loads(fs.read_text(f"{base}/_schemas/orders.json")))
+    s_schema = StructType.fromJson(json.loads(fs.read_text(f"{base}/_schemas/status.json")))
+    orders = _read(spark, base, "orders_distinct", o_schema)
+    status_ids = _read(spark, base, "status_distinct", s_schema).select(F.col("order_id").alias("_sid"))
     waiting = orders.join(status_ids, orders["order_id"] == status_ids["_sid"], "left_anti")
     waiting = waiting.select(*[F.lit(None).cast("string").alias(c) if c in _STATUS else F.col(c)
                                for c in ORDER_COLUMNS])
-    return spark.read.parquet(f"{base}/pairs").select(*ORDER_COLUMNS).unionByName(waiting)
+    pair_schema = StructType([o_schema[c] if c in o_schema.names else s_schema[c] for c in ORDER_COLUMNS])
+    return _read(spark, base, "pairs", pair_schema).select(*ORDER_COLUMNS).unionByName(waiting)
 
 
 def orders_model_stream(spark: SparkSession, folder: str, location: str | None = None,

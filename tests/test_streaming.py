@@ -106,3 +106,22 @@ def test_customer_upserts_rewrite_only_touched_buckets(spark, small, work, tmp_p
     changed = {b for b in after if after[b] != before.get(b)}
     assert 0 < len(changed) < 64
     _check_customers({r.customer_id: r for r in result.collect()}, small)
+
+
+def test_orders_without_any_status_yet(spark, small, work, tmp_path_factory):
+    import pyarrow as pa
+
+    landing = str(tmp_path_factory.mktemp("landing"))
+    _land(small, landing, "shop_orders", 2, 2)
+    schema = pq.read_schema(os.path.join(small, "order_status.parquet"))
+    os.makedirs(os.path.join(landing, "order_status.parquet"))
+    pq.write_table(pa.Table.from_pylist([], schema), os.path.join(landing, "order_status.parquet", "part-000.parquet"))
+    result = orders.orders_model_stream(spark, landing, work)
+    rows = result.collect()
+    assert rows and all(r.ship_ts is None and r.purchase_ts is None for r in rows)
+    assert_same(result, small, """WITH o AS (SELECT DISTINCT * FROM shop_orders)
+        SELECT id AS order_id, customer_id, product_id, currency,
+          TRY_CAST(regexp_extract(local_price, '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$', 1) AS DECIMAL(10,2)) AS local_price,
+          TRY_CAST(regexp_extract(usd_price, '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$', 1) AS DECIMAL(10,2)) AS usd_price,
+          purchase_platform, CAST(NULL AS VARCHAR) AS purchase_ts, CAST(NULL AS VARCHAR) AS ship_ts,
+          CAST(NULL AS VARCHAR) AS delivery_ts, CAST(NULL AS VARCHAR) AS refund_ts FROM o""")
