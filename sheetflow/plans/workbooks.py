@@ -83,26 +83,23 @@ def workbook_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
     return infer_types(decode_workbooks(_files(spark, folder)))
 
 
-def _expected_header():
-    pairs = []
-    for kind, cols in EXPORT_HEADERS.items():
-        pairs += [F.lit(kind), F.array(*[F.lit(c) for c in cols])]
-    return F.create_map(*pairs)
-
-
 def quarantine_reasons(status: DataFrame) -> DataFrame:
-    """File records with ``reason``: ``unreadable``, ``header_mismatch`` or NULL (stageable)."""
-    expected = F.try_element_at(_expected_header(), F.col("sheet_name"))
+    """File records with ``reason``: ``unreadable``, ``header_mismatch`` or NULL (stageable).
+
+    ``status`` comes from workbooks decoded with ``expected=EXPORT_HEADERS``,
+    which names the export kind of every workbook whose first sheet is one
+    of the five exports with exactly its header.
+    """
     reason = (
         F.when(~F.col("readable"), F.lit("unreadable"))
-        .when(expected.isNull() | ~F.col("header").eqNullSafe(expected), F.lit("header_mismatch"))
+        .when(F.col("export_kind").isNull(), F.lit("header_mismatch"))
     )
     return status.withColumn("reason", reason)
 
 
 def workbook_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook files that cannot be staged, with the reason."""
-    status = quarantine_reasons(file_status(decode_workbooks(_files(spark, folder))))
+    status = quarantine_reasons(file_status(decode_workbooks(_files(spark, folder), expected=EXPORT_HEADERS)))
     return status.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason")
 
 
@@ -172,27 +169,26 @@ def stage_batch(
     # Decode once into a table in the shared folder: every later step reads it,
     # and a lost executor costs a re-read of that table, not a re-decode.
     decoded_path = f"{run}/_decoded"
-    # Partitioned by export kind (five values plus '_other'), so each kind's
-    # CSV write below reads only its own folder.
-    kinds = F.when(F.col("sheet_name").isin(list(EXPORT_HEADERS)), F.col("sheet_name")).otherwise(F.lit("_other"))
-    decode_workbooks(picked).withColumn("_kind", kinds).write.partitionBy("_kind").parquet(decoded_path)
+    # Partitioned by export kind (the five exports, '_other' for files to quarantine), so each
+    # kind's rows are one folder: no join with the file statuses, no rescans per kind.
+    kinds = F.coalesce(F.col("export_kind"), F.lit("_other"))
+    decode_workbooks(picked, expected=EXPORT_HEADERS).withColumn("_kind", kinds) \
+        .write.partitionBy("_kind").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
 
     reasons = quarantine_reasons(file_status(decoded))
     quarantine_path = f"{run}/_quarantine"
     reasons.filter(F.col("reason").isNotNull()).select("file_id", "path", "reason").write.parquet(quarantine_path)
     status = reasons.filter(F.col("reason").isNull())
-    rows = (
-        decoded.filter(F.col("row_number").isNotNull())
-        .select("file_id", "path", "sheet_name", "row_number", "cells", "is_header", "kinds", "_kind")
-        .join(status.select("file_id"), "file_id", "left_semi")
+    rows = decoded.filter((F.col("_kind") != "_other") & F.col("row_number").isNotNull()).select(
+        "file_id", "path", "sheet_name", "row_number", "cells", "is_header", "kinds", "_kind"
     )
     clash = rows.filter(F.array_contains("cells", null_token)).limit(1).count()
     if clash:
         raise ValueError(f"a cell equals the NULL token {null_token!r}; choose another token")
 
     for kind in EXPORT_HEADERS:
-        of_kind = rows.filter((F.col("_kind") == kind) & (F.col("sheet_name") == kind))
+        of_kind = rows.filter(F.col("_kind") == kind)
         records = _records(of_kind, kind).repartition("file_id").sortWithinPartitions("file_id", "row_number")
         # The header row is written as the first record of each file, so a
         # header-only workbook still gets its file; readers use header=true.
@@ -244,6 +240,8 @@ _SPARK_TYPES = {"timestamp": "timestamp_ntz", "bigint": "bigint", "double": "dou
 def typed_export(decoded: DataFrame, kind: str, types: dict[str, str] | None = None) -> DataFrame:
     """The data rows of every valid workbook of one export kind as a typed table.
 
+    ``decoded`` comes from ``decode_workbooks(..., expected=EXPORT_HEADERS)``.
+
     Column types are inferred over all files of the kind together (dates →
     timestamp, whole numbers → bigint, other numbers → double, booleans →
     boolean, anything mixed → string), or taken from ``types`` when given,
@@ -252,10 +250,7 @@ def typed_export(decoded: DataFrame, kind: str, types: dict[str, str] | None = N
     row per column, so only that travels to the driver.
     """
     cols = EXPORT_HEADERS[kind]
-    valid = quarantine_reasons(file_status(decoded)).filter(
-        F.col("reason").isNull() & (F.col("sheet_name") == kind)
-    ).select("file_id")
-    rows = sheet_rows(decoded, with_kinds=True).filter(~F.col("is_header")).join(valid, "file_id", "left_semi")
+    rows = sheet_rows(decoded, with_kinds=True).filter(~F.col("is_header") & (F.col("export_kind") == kind))
     if types is None:
         cells = rows.select(F.posexplode(F.arrays_zip("cells", "kinds")).alias("pos", "c")).filter(
             F.col("c.cells").isNotNull() & (F.col("pos") < len(cols))

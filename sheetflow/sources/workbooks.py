@@ -13,6 +13,7 @@ in one batch (see :func:`decode_workbooks`).
 
 from __future__ import annotations
 
+import functools
 import sys
 
 import pyarrow as pa
@@ -28,20 +29,26 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECODED_SCHEMA = (
-    "file_id bigint, path string, readable boolean, sheet_name string, "
+    "file_id bigint, path string, readable boolean, sheet_name string, export_kind string, "
     "row_number int, is_header boolean, cells array<string>, kinds array<string>"
 )
 
 _ARROW_SCHEMA = pa.schema([
     ("file_id", pa.int64()), ("path", pa.string()), ("readable", pa.bool_()), ("sheet_name", pa.string()),
-    ("row_number", pa.int32()), ("is_header", pa.bool_()), ("cells", pa.list_(pa.string())), ("kinds", pa.list_(pa.string())),
+    ("export_kind", pa.string()), ("row_number", pa.int32()), ("is_header", pa.bool_()), ("cells", pa.list_(pa.string())), ("kinds", pa.list_(pa.string())),
 ])
 
 _FLUSH_ROWS = 8192
 
 
-def _decode(batches):
-    """mapInArrow body: workbook bytes in, status and row records out."""
+def _decode(batches, expected=None):
+    """mapInArrow body: workbook bytes in, status and row records out.
+
+    ``expected`` maps sheet names to their exact header rows; a workbook
+    whose first sheet has such a name and header gets that name as
+    ``export_kind`` on every record, so later steps select an export's rows
+    with a column filter instead of a join.
+    """
     out = []
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
@@ -51,12 +58,14 @@ def _decode(batches):
             try:
                 name, rows = xlsx.read_rows(content)
             except xlsx.UnreadableWorkbook:
-                out.append((fid, path, False, None, None, None, None, None))
+                out.append((fid, path, False, None, None, None, None, None, None))
             else:
                 header = rows[0][1] if rows else []
-                out.append((fid, path, True, name, None, None, header, None))
+                kind = name if expected is not None and expected.get(name) == header else None
+                out.append((fid, path, True, name, kind, None, None, header, None))
                 out.extend(
-                    (fid, path, True, name, n, i == 0, cells, kinds) for i, (n, cells, kinds) in enumerate(rows)
+                    (fid, path, True, name, kind, n, i == 0, cells, kinds)
+                    for i, (n, cells, kinds) in enumerate(rows)
                 )
             if len(out) >= _FLUSH_ROWS:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], schema=_ARROW_SCHEMA)
@@ -68,11 +77,13 @@ def _decode(batches):
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def decode_workbooks(files: DataFrame, partitions: int | None = None, expected: dict | None = None) -> DataFrame:
     """Decode the first sheet of every listed workbook (one record per file plus one per row).
 
     File records have a NULL ``row_number``; their ``cells`` hold the first
     row (the header) and ``readable`` tells whether the content decoded.
+    With ``expected`` (sheet name → exact header), ``export_kind`` names the
+    export of every record whose workbook matches one, else it is NULL.
 
     Decoding is CPU-bound per file, while Parquet or ``binaryFile`` splits
     pack many small workbooks into one task; the files are therefore spread
@@ -87,19 +98,21 @@ def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFra
         spark.conf.set(_BATCH_BYTES, str(64 * 1024 * 1024))
     n = partitions or spark.sparkContext.defaultParallelism
     listing = files.select("file_id", "path", "content").repartition(n, "file_id")
-    return listing.mapInArrow(_decode, DECODED_SCHEMA)
+    return listing.mapInArrow(functools.partial(_decode, expected=expected), DECODED_SCHEMA)
 
 
 def sheet_rows(decoded: DataFrame, with_kinds: bool = False) -> DataFrame:
     """The row records: ``file_id, path, sheet_name, row_number, cells`` (and ``is_header, kinds``)."""
-    cols = ["file_id", "path", "sheet_name", "row_number", "cells"] + (["is_header", "kinds"] if with_kinds else [])
+    cols = ["file_id", "path", "sheet_name", "row_number", "cells"] + (
+        ["is_header", "kinds", "export_kind"] if with_kinds else []
+    )
     return decoded.filter(F.col("row_number").isNotNull()).select(*cols)
 
 
 def file_status(decoded: DataFrame) -> DataFrame:
     """The file records: ``file_id, path, readable, sheet_name, header``."""
     return decoded.filter(F.col("row_number").isNull()).select(
-        "file_id", "path", "readable", "sheet_name", F.col("cells").alias("header")
+        "file_id", "path", "readable", "sheet_name", "export_kind", F.col("cells").alias("header")
     )
 
 

@@ -78,8 +78,10 @@ def _sample_files():
 
 def test_quarantine_and_typed(spark):
     listing = _listing(spark, _sample_files())
-    decoded = decode_workbooks(listing)
-    status = wb.quarantine_reasons(__import__("sheetflow.sources.workbooks", fromlist=["x"]).file_status(decoded))
+    decoded = decode_workbooks(listing, expected=wb.EXPORT_HEADERS)
+    from sheetflow.sources.workbooks import file_status
+
+    status = wb.quarantine_reasons(file_status(decoded))
     reasons = {r.path.split("/")[-1]: r.reason for r in status.collect()}
     assert reasons == {
         "geo.xlsx": None, "geo_header_only.xlsx": None, "orders_bad_header.xlsx": "header_mismatch",
@@ -233,7 +235,7 @@ def test_landing_folder_listing_decodes(spark, tmp_path):
     from sheetflow.sources.workbooks import file_status
 
     reasons = {r.path.rsplit("/", 1)[-1]: r.reason
-               for r in wb.quarantine_reasons(file_status(decode_workbooks(listing))).collect()}
+               for r in wb.quarantine_reasons(file_status(decode_workbooks(listing, expected=wb.EXPORT_HEADERS))).collect()}
     assert reasons["empty.xlsx"] == "unreadable" and reasons["broken.xlsx"] == "unreadable"
 
 
@@ -243,7 +245,7 @@ def test_typed_export_infers_over_all_files_of_a_kind(spark):
                               (2, {0: ("n", 1), 1: ("is", "c1"), 3: ("d", 43831.25), 5: ("n", 9.5), 6: ("n", 10)})])])
     b = workbook([("Orders", [(1, ORDERS_HEADER),
                               (2, {0: ("n", 2), 1: ("n", 5), 3: ("d", 43832), 5: ("n", 3), 6: ("is", "n/a")})])])
-    decoded = decode_workbooks(_listing(spark, [("a.xlsx", a), ("b.xlsx", b)]))
+    decoded = decode_workbooks(_listing(spark, [("a.xlsx", a), ("b.xlsx", b)]), expected=wb.EXPORT_HEADERS)
     typed = wb.typed_export(decoded, "Orders")
     kinds = dict(typed.dtypes)
     assert kinds["id"] == "bigint" and kinds["purchase_ts"] == "timestamp_ntz"
