@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import language, mixing, pieces, warc
+from sheetflow.llm import language, mixing, pieces, secrets, warc
 from sheetflow.session import new_work_dir
 
 #: The piece model's file in the folder that TOKENIZER_DIR names.
@@ -51,3 +51,13 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     sound = F.when(F.col("problem").isNull(), F.col("record_id")).otherwise(F.raise_error(F.col("problem")))
     return read.select(
         sound.cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of every document: counts by kind, a digest of the described ones, and all places."""
+    found = documents(spark, sf_dir).select("doc_id", secrets.secret_spans(F.col("text")).alias("spans"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    described = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
+    return found.select(
+        "doc_id", *map(count, secrets.PATTERNS), F.sha2(secrets.listed(described), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"))
