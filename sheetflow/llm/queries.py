@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import language, mixing, pieces, secrets, warc
+from sheetflow.llm import fingerprints, language, mixing, pieces, secrets, warc
+from sheetflow.llm.work import written
+from sheetflow.operators.index import with_dense_index
 from sheetflow.session import new_work_dir
 
 #: The piece model's file in the folder that TOKENIZER_DIR names.
@@ -61,3 +63,36 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, secrets.PATTERNS), F.sha2(secrets.listed(described), 256).alias("base_sha256"),
         secrets.listed(F.col("spans")).alias("spans"))
+
+
+def neighbours(docs: DataFrame) -> DataFrame:
+    """For each ``doc_id``, which document it follows (``before``) and half its length (``fills``).
+
+    Found from ids and lengths alone; the first document follows the last.
+    """
+    places = with_dense_index(docs.select("doc_id", F.length("text").alias("n_chars")), ["doc_id"], "place")
+    places = written(places, "places")
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    next_place = F.col("place") + 1
+    before = places.select(
+        F.when(next_place < places.count(), next_place).otherwise(0).alias("place"), F.col("doc_id").alias("before"), half.alias("fills"))
+    return written(places.select("place", "doc_id").join(before, "place").drop("place"), "neighbours")
+
+
+def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a version whose second half is the next document's beginning."""
+    docs = documents(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    follows = docs.join(neighbours(docs), "doc_id").select(
+        F.col("before").alias("doc_id"), F.substr("text", F.lit(1), F.col("fills")).alias("head"),
+        fingerprints.sketch(F.col("text")).alias("next"))
+    pairs = docs.join(follows, "doc_id")
+    kept = F.length("text") - F.floor(F.length("text") / 2).cast("int")
+    pairs = pairs.withColumn("edited", F.concat(F.substr("text", F.lit(1), kept), "head"))
+    sketches = pairs.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.sketch(F.col("text")).alias("own"), fingerprints.sketch(F.col("edited")).alias("changed"), "next")
+    own = F.col("own")
+    return sketches.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.printed(own).alias("fingerprint"),
+        fingerprints.printed(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(own, F.col("changed")).alias("near_edited"), fingerprints.likeness(own, F.col("next")).alias("near_next"))
