@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import fingerprints, language, mixing, pieces, secrets, warc
+from sheetflow.llm import fingerprints, language, mixing, pieces, quality, secrets, warc
 from sheetflow.llm.work import written
 from sheetflow.operators.index import with_dense_index
 from sheetflow.session import new_work_dir
@@ -96,3 +96,10 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", fingerprints.printed(own).alias("fingerprint"),
         fingerprints.printed(F.col("changed")).alias("edited_fingerprint"),
         fingerprints.likeness(own, F.col("changed")).alias("near_edited"), fingerprints.likeness(own, F.col("next")).alias("near_next"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the plain limits and lie near their language and source."""
+    found = quality.verdicts(quality.statistics(documents(spark, sf_dir)))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
