@@ -133,12 +133,16 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with REMOVED in place of every span; spans that overlap are one. Null stays null."""
+def replaced(text: Column, spans: Column, by: str = REMOVED) -> Column:
+    """The text with ``by`` in place of every span; spans in order of their start, those that overlap are one.
+
+    A null text stays null.
+    """
 
     def cut(state: Column, span: Column) -> Column:
         gap = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        kept = F.when(span["start"] >= state["at"], F.concat(state["kept"], F.array(gap, F.lit(REMOVED)))).otherwise(state["kept"])
+        apart = (span["start"] > state["at"]) | (state["at"] == 0)
+        kept = F.when(apart, F.concat(state["kept"], F.array(gap, F.lit(by)))).otherwise(state["kept"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.alias("kept"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
