@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import fingerprints, language, mixing, pieces, quality, repeats, secrets, warc
+from sheetflow.llm import fingerprints, language, mixing, pieces, quality, repeats, secrets, similar, warc
 from sheetflow.llm.work import written
 from sheetflow.operators.index import with_dense_index
 from sheetflow.session import new_work_dir
@@ -109,3 +109,8 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has, and which documents those are."""
     cleaned = repeats.without_repeats(documents(spark, sf_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "text", F.col("_removed").alias("removed"), F.col("_first_in").alias("first_in"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of similar ones and its number of links."""
+    return similar.similar_groups(documents(spark, sf_dir))
