@@ -42,10 +42,15 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 class Words:
-    """The words of a text column: byte spans, 64-bit hashes and the first word of each text."""
+    """The words of a text column: byte spans, 64-bit hashes and the first word of each text.
 
-    def __init__(self, texts: pa.Array):
+    ``folded`` may name another byte to take for each byte, such as small letters for capitals.
+    """
+
+    def __init__(self, texts: pa.Array, folded: np.ndarray | None = None):
         self.data, self.rows = text_bytes(texts)
+        if folded is not None:
+            self.data = folded[self.data]
         inside = np.zeros(len(self.data) + 2, bool)
         inside[1:-1] = ~IS_SPACE[self.data]
         begins = inside[1:-1] & ~inside[:-2]

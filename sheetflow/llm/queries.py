@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import fingerprints, language, mixing, pieces, quality, repeats, secrets, similar, warc
+from sheetflow.llm import fingerprints, language, licenses, mixing, pieces, quality, repeats, secrets, similar, warc
 from sheetflow.llm.work import written
 from sheetflow.operators.index import with_dense_index
 from sheetflow.session import new_work_dir
@@ -114,3 +114,8 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its group of similar ones and its number of links."""
     return similar.similar_groups(documents(spark, sf_dir))
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every place where a document has a known license or notice."""
+    return licenses.license_matches(documents(spark, sf_dir))
