@@ -16,12 +16,17 @@ not a recomputation of the upstream plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetflow.session import new_work_dir
 
 
+def file_order(name: str) -> list[Column]:
+    """Partition and file number in the name of a file that Spark wrote."""
+    return [F.regexp_extract(name, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"c(\d+)[.]")]
+
+
 def with_dense_index(
     df: DataFrame,
     order: list,
@@ -48,8 +53,8 @@ def with_dense_index(
         if num_partitions
         else staged.repartitionByRange(*sort)
     )
-    # Spark names each output file after its task's partition (part-00000-..., then c000, c001
-    # for split files), so file names sort in range order and rows keep their sorted order.
+    # Spark names each output file after its task's partition (part-00000-...) and numbers the
+    # files of one task at the end (c000, c001), so these two numbers give the range order.
     staged.sortWithinPartitions(*sort).drop("_tie").write.parquet(path)
 
     written = spark.read.parquet(path)
@@ -57,12 +62,8 @@ def with_dense_index(
         *columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_pos")
     )
     counts = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_file",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
+    before = Window.orderBy(*file_order("_file")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return placed.join(F.broadcast(offsets), "_file").select(
         (F.col("_off") + F.col("_pos")).alias(index_col), *columns
     )

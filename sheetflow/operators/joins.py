@@ -1,10 +1,7 @@
-"""Join helpers: size-checked broadcast and the two left-join flavours.
+"""The two left-join flavours.
 
-Big joins are left to Catalyst and adaptive execution (sort-merge with
-runtime skew splitting, or a runtime switch to broadcast when a shuffled side
-turns out small). A side is broadcast up front only when the optimizer's size
-estimate (file sizes, no extra job) proves it small; beyond the bound the
-join falls back to a shuffle.
+How a side is moved is left to Catalyst and adaptive execution: a sort-merge
+join that splits skewed keys, or a broadcast once a side has proved small.
 """
 
 from __future__ import annotations
@@ -12,29 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest estimated size broadcast up front: lookups and small dimensions.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df`` (from file sizes; no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when the optimizer's size estimate for ``df`` is at most ``max_bytes``."""
-    return estimated_bytes(df) <= max_bytes
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is within ``max_bytes``, else ``df`` unchanged.
-
-    Beyond the bound the join stays a shuffle join; adaptive execution can
-    still switch it to a broadcast once the real shuffle size is known.
-    """
-    return F.broadcast(df) if is_small(df, max_bytes) else df
-
 
 def left_join(
     left: DataFrame,

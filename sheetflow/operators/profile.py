@@ -43,13 +43,13 @@ def column_profile(name: str, df: DataFrame, lg_k: int = 14) -> DataFrame:
     HLL sketch of ``2**lg_k`` buckets (relative standard error about
     ``1.04 / sqrt(2**lg_k)``, 0.8% at the default). Sketches stay sparse
     for small cardinalities, merge across tasks, and NULLs are not counted,
-    so an all-NULL column estimates 0. Measured on the sales exports: three
-    times faster and half the error of ``approx_count_distinct`` at 2%.
+    so an all-NULL column estimates 0. Empty text is a value like any other.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    # The sketch skips empty text, so every value gets a prefix.
     for i, c in enumerate(df.columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f"_d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_k)).alias(f"_d{i}"))
     stats = df.agg(*aggs)
     cols = F.array(
         *[

@@ -64,7 +64,7 @@ def publish_extract(
     and a rerun simply publishes a new one.
     """
     store = DatasetStore(spark, location)
-    if keep_existing and store.has_complete_version():
+    if keep_existing and store.has_complete_version(("orders", "customers", "products")):
         return store.current_version()
     tables, rejected, tagged_frames = {}, [], []
     star = build_star(exports)

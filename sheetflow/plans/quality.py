@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.operators.checks import broken_rules, key_violations, violation_counts
-from sheetflow.operators.joins import broadcast_if_small
 from sheetflow.operators.latest import last_per_key
 from sheetflow.operators.profile import column_profile, duplicate_profile, table_shape, union_all
 from sheetflow.plans.sales import (
@@ -19,10 +18,10 @@ from sheetflow.sources.exports import EXPORT_COLUMNS, read_exports, read_table,
 def orphan_order_refs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders whose customer or product is NULL or unknown to its export."""
     orders = read_table(spark, folder, "shop_orders").select("id", "customer_id", "product_id").distinct()
-    customers = broadcast_if_small(
+    customers = (
         read_table(spark, folder, "shop_customers").select(F.col("id").alias("_cid")).distinct()
     ).withColumn("_c", F.lit(True))
-    products = broadcast_if_small(
+    products = (
         read_table(spark, folder, "shop_products").select(F.col("product_id").alias("_pid")).distinct()
     ).withColumn("_p", F.lit(True))
     j = orders.join(customers, orders["customer_id"] == customers["_cid"], "left").join(
@@ -74,7 +73,7 @@ def unmatched_country_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Customer country codes (NULL included) that match no lookup country, with their customers."""
     customers = read_table(spark, folder, "shop_customers")
     per_code = customers.groupBy("country_code").agg(F.countDistinct("id").alias("customers"))
-    countries = broadcast_if_small(read_table(spark, folder, "geo_lookup").select("country").distinct())
+    countries = read_table(spark, folder, "geo_lookup").select("country").distinct()
     return per_code.join(countries, per_code["country_code"] == countries["country"], "left_anti")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.casts import decimal_from_text, int_from_text, null_if_token
 from sheetflow.operators.checks import ColumnDef, TableDefinition
-from sheetflow.operators.joins import broadcast_if_small, left_join
+from sheetflow.operators.joins import left_join
 
 ORDER_COLUMNS = [
     "order_id", "customer_id", "product_id", "currency", "local_price", "usd_price",
@@ -130,7 +130,7 @@ def build_customers(
         customers = customers.select(*[null_if_token(c).alias(c) for c in customers.columns])
         geo = geo.select(*[null_if_token(c).alias(c) for c in geo.columns])
     c = customers.dropDuplicates()
-    g = broadcast_if_small(geo.dropDuplicates())
+    g = geo.dropDuplicates()
     joined = left_join(c, g, "country_code", "country", null_safe=null_safe, drop="left")
     return joined.withColumnRenamed("id", "customer_id").select(*CUSTOMER_COLUMNS)
 

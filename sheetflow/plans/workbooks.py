@@ -183,9 +183,6 @@ def stage_batch(
     rows = decoded.filter((F.col("_kind") != "_other") & F.col("row_number").isNotNull()).select(
         "file_id", "path", "sheet_name", "row_number", "cells", "is_header", "kinds", "_kind"
     )
-    clash = rows.filter(F.array_contains("cells", null_token)).limit(1).count()
-    if clash:
-        raise ValueError(f"a cell equals the NULL token {null_token!r}; choose another token")
 
     for kind in EXPORT_HEADERS:
         of_kind = rows.filter(F.col("_kind") == kind)
@@ -213,10 +210,16 @@ def stage_batch(
         F.localtimestamp().alias("staged_ts"),
         F.col("staged_rows").alias("row_count"),
     )
+    # Of several uploads of one path, the manifest names the latest.
+    newest = F.struct("source_modified_ts", "staged_path")
+    new_rows = new_rows.groupBy("source_path").agg(F.max_by(F.struct(*new_rows.columns), newest).alias("_row")).select("_row.*")
     store = DatasetStore(spark, f"{location.rstrip('/')}/manifest")
     current = store.read("staged_files") if store.has_table("staged_files") else (
         manifest if manifest is not None else new_rows.limit(0)
     )
+    if mode == "every":  # uploads may arrive out of order
+        held = current.select("source_path", F.col("source_modified_ts").alias("_held"))
+        new_rows = new_rows.join(held, "source_path", "left").where("_held IS NULL OR _held <= source_modified_ts").drop("_held")
     merged = ops.upsert(current, new_rows, ["source_path"], new_rows.columns)
     store.commit({"staged_files": store.write_table("staged_files", merged)})
     return report, spark.read.parquet(quarantine_path), run
@@ -228,6 +231,22 @@ def stage_workbooks(spark: SparkSession, folder: str, location: str | None = Non
     return stage_files(spark, _files(spark, folder), location)
 
 
+def restart_missing(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Restart staging after a stop: stage the workbooks without a staged file; ``path, action`` for every path."""
+    manifest = read_table(spark, folder, "staged_files")
+    files = _files(spark, folder)
+    stage_files(spark, files, location or new_work_dir(spark, "restart_staging"), "skip_existing", manifest)
+    return skip_existing_actions(files, manifest)
+
+
+def restart_changed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """As :func:`restart_missing`, but workbooks edited or uploaded again since are staged anew too."""
+    manifest = read_table(spark, folder, "staged_files")
+    files = _files(spark, folder)
+    stage_files(spark, files, location or new_work_dir(spark, "restart_staging"), "changed_only", manifest)
+    return changed_only_actions(files, manifest)
+
+
 def staged_manifest(spark: SparkSession, location: str) -> DataFrame:
     """The manifest of the staging area at ``location``."""
     return DatasetStore(spark, f"{location.rstrip('/')}/manifest").read("staged_files")

@@ -100,6 +100,15 @@ class HadoopFS:
         if not self._fs.rename(self._p(src), self._p(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a file that others see whole or not at all; raises if ``path`` exists."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._p(path).toUri(), self._conf)
+        rename = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._jvm.java.lang.reflect.Array.newInstance(rename._java_lang_class, 0)
+        context.rename(self._fs.makeQualified(self._p(draft)), self._fs.makeQualified(self._p(path)), options)
+
     def delete(self, path: str, recursive: bool = True) -> None:
         """Delete a path this job created itself in the same run."""
         self._fs.delete(self._p(path), recursive)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sheetflow.session import HadoopFS
-from sheetflow.sources.csv import NULL_TOKEN
+from sheetflow.sources.csv import NULL_TOKEN, escape_null_token
 
 _DIALECT = {
     "header": "true",
@@ -26,6 +26,9 @@ _DIALECT = {
 def write_csv(df: DataFrame, path: str, null_token: str = NULL_TOKEN, mode: str = "errorifexists",
               header: bool = True, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV: NULL as ``null_token``, empty text as ``""``, nothing trimmed."""
+    if null_token == NULL_TOKEN:
+        texts = {c for c, kind in df.dtypes if kind == "string"}
+        df = df.select(*[escape_null_token(df[f"`{c}`"]).alias(c) if c in texts else df[f"`{c}`"] for c in df.columns])
     writer = (
         df.write.options(**_DIALECT)
         .option("header", "true" if header else "false")

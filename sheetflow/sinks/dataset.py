@@ -20,6 +20,7 @@ never deletes data it did not write in the same run.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
@@ -61,12 +62,30 @@ class DatasetStore:
         if n and self.fs.exists(f"{self.location}/_versions/{n:012d}.json"):
             while self.fs.exists(f"{self.location}/_versions/{n + 1:012d}.json"):
                 n += 1
-            return f"{n:012d}"
-        v = self.versions()
-        return v[-1] if v else None
+            if self._record(f"{n:012d}"):
+                return f"{n:012d}"
+        return next((v for v in reversed(self.versions()) if self._record(v)), None)
 
-    def has_complete_version(self) -> bool:
-        return self.current_version() is not None
+    def _record(self, version: str) -> dict | None:
+        """A version's commit record; None if it is half-written, which counts as not committed."""
+        try:
+            record = json.loads(self.fs.read_text(f"{self.location}/_versions/{version}.json"))
+        except ValueError:
+            return None
+        return record if isinstance(record, dict) and isinstance(record.get("tables"), dict) else None
+
+    def has_complete_version(self, tables: tuple[str, ...] = ()) -> bool:
+        """Whether the current version holds all of ``tables``."""
+        version = self.current_version()
+        return version is not None and set(tables) <= set(self.tables(version))
+
+    def _after(self, version: str) -> list[str]:
+        """Numbers directly after ``version`` that a half-written record holds."""
+        taken = []
+        while self.fs.exists(f"{self.location}/_versions/{int(version) + 1:012d}.json"):
+            version = f"{int(version) + 1:012d}"
+            taken.append(version)
+        return taken
 
     def manifest(self, version: str | None = None) -> dict:
         version = version or self.current_version()
@@ -125,7 +144,7 @@ class DatasetStore:
         }
 
     def _abs(self, path: str) -> str:
-        return path if "://" in path or path.startswith("/") else f"{self.location}/{path}"
+        return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) or path.startswith("/") else f"{self.location}/{path}"
 
     # -- writes ---------------------------------------------------------------------------
 
@@ -156,10 +175,11 @@ class DatasetStore:
         notes.update(note or {})
         # Versions are numbered; creating the record fails if another writer
         # took the number first, so a commit never silently replaces another.
-        version = f"{int(parent) + 1 if parent else 1:012d}"
+        last = max([parent, *self.versions()] if parent is None else [parent, *self._after(parent)], key=lambda v: v or "")
+        version = f"{int(last) + 1 if last else 1:012d}"
         record = {"tables": current, "parent": parent, "note": notes}
         self.fs.mkdirs(f"{self.location}/_versions")
-        self.fs.write_text(f"{self.location}/_versions/{version}.json", json.dumps(record, sort_keys=True))
+        self.fs.publish_text(f"{self.location}/_versions/{version}.json", json.dumps(record, sort_keys=True))
         # A hint only: readers probe past it, so a stale or lost hint is harmless.
         self.fs.write_text(f"{self.location}/_versions/_latest", str(int(version)), overwrite=True)
         return version

@@ -8,14 +8,24 @@ values all survive a round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.operators.checks import TableDefinition, convert
 
-#: Written for NULL and read back as NULL; must not occur as a value.
+#: Written for NULL and read back as NULL. A text that is this token, or backslashes before it, gets one
+#: more backslash in the file and loses it on reading, so no text is taken for NULL.
 NULL_TOKEN = "\\N"
 
+
+def escape_null_token(c: Column) -> Column:
+    return F.when(F.rlike(c, F.lit(r"^\\+N$")), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def unescape_null_token(c: Column) -> Column:
+    return F.when(F.rlike(c, F.lit(r"^\\{2,}N$")), F.substr(c, F.lit(2))).otherwise(c)
+
+
 _DIALECT = {
     "header": "true",
     "multiLine": "true",
@@ -36,7 +46,10 @@ def read_csv_text(spark: SparkSession, path: str, null_token: str = NULL_TOKEN,
     reader = spark.read.options(**_DIALECT).option("nullValue", null_token).option("emptyValue", "")
     if columns is not None:
         reader = reader.schema(", ".join(f"`{c}` string" for c in columns)).option("enforceSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    if null_token != NULL_TOKEN:
+        return df
+    return df.select(*[unescape_null_token(df[f"`{c}`"]).alias(c) for c in df.columns])
 
 
 def load_csv_typed(

@@ -14,14 +14,17 @@ Cell text rules:
 * date-formatted numbers: ISO text of the instant (``YYYY-MM-DD`` or
   ``YYYY-MM-DD HH:MM:SS`` when the format shows a time), taking the
   workbook's 1900 or 1904 date system into account
+* a number or date that is none, or out of range: the stored text, as a string
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -37,6 +40,13 @@ _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 STRING, INT, FLOAT, DATE, BOOL, ERROR = "string", "int", "float", "date", "bool", "error"
 
 
+#: What the ZIP and XML readers raise for damaged content, and what bad references within it lead to.
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, OSError, EOFError, ValueError, LookupError, ArithmeticError,
+    RuntimeError, TypeError, AttributeError,
+)
+
+
 class UnreadableWorkbook(Exception):
     """The content is not a readable workbook (empty, corrupt, or without a sheet)."""
 
@@ -131,7 +141,7 @@ def _serial_to_text(value: float, date1904: bool, kind: str) -> str:
 
 
 def number_text(value: float) -> tuple[str, str]:
-    if value == int(value) and abs(value) < 1e21:
+    if value.is_integer():
         return str(int(value)), INT
     return repr(value), FLOAT
 
@@ -144,7 +154,7 @@ def open_workbook(content: bytes):
         z = zipfile.ZipFile(io.BytesIO(content))
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError) as e:
+    except _DAMAGE as e:
         raise UnreadableWorkbook(str(e)) from e
     sheets = wb.find(_NS + "sheets")
     first = sheets[0] if sheets is not None and len(sheets) else None
@@ -174,7 +184,7 @@ def open_workbook(content: bytes):
                     si.clear()
         if sheet_part not in z.namelist():
             raise UnreadableWorkbook("sheet part missing")
-    except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, ValueError) as e:
+    except _DAMAGE as e:
         raise UnreadableWorkbook(str(e)) from e
     return z, first.get("name"), sheet_part, date1904, styles, shared
 
@@ -212,7 +222,7 @@ def read_rows(content: bytes):
                     [cells[i][0] if i in cells else None for i in range(width)],
                     [cells[i][1] if i in cells else None for i in range(width)],
                 ))
-    except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, ValueError) as e:
+    except _DAMAGE as e:
         raise UnreadableWorkbook(str(e)) from e
     return name, rows
 
@@ -234,9 +244,12 @@ def _cell(c, shared, styles, date1904):
         return ("TRUE" if text.strip() in ("1", "true") else "FALSE"), BOOL
     if t == "e":
         return text, ERROR
-    value = float(text)
     s = c.get("s")
     fmt = styles[int(s)] if s is not None and int(s) < len(styles) else None
-    if fmt is not None:
-        return _serial_to_text(value, date1904, fmt), DATE
-    return number_text(value)
+    try:
+        value = float(text)
+        if not math.isfinite(value):
+            return text, STRING
+        return (_serial_to_text(value, date1904, fmt), DATE) if fmt is not None else number_text(value)
+    except (ValueError, OverflowError):  # no number, or no date of the calendar
+        return text, STRING

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.operators.joins import broadcast_if_small, left_join
+from sheetflow.operators.joins import left_join
 from sheetflow.operators.latest import last_per_key, one_per_key
 from sheetflow.plans.sales import CUSTOMER_COLUMNS
 from sheetflow.session import new_work_dir
@@ -45,7 +45,7 @@ def apply_batch(store: DatasetStore, batch: DataFrame, geo: DataFrame, batch_id:
         return  # committed before a restart
     last = last_per_key(batch, ["id"], _POS, ["id", "marketing_channel", "account_creation_method",
                                              "created_on", "country_code", *_POS])
-    enriched = left_join(last, broadcast_if_small(geo.dropDuplicates()), "country_code", "country", drop="left")
+    enriched = left_join(last, geo.dropDuplicates(), "country_code", "country", drop="left")
     source = one_per_key(
         enriched.withColumnRenamed("id", "customer_id").select(*CUSTOMER_COLUMNS, *_POS), ["customer_id"]
     )

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from sheetflow.sinks.dataset import DatasetStore
 
 
@@ -30,3 +32,28 @@ def test_commit_keeps_other_tables_and_notes(spark, work):
     store.commit({"b": store.write_table("b", spark.range(2))})
     assert set(store.tables()) == {"a", "b"}
     assert store.manifest()["note"]["k"] == 1
+
+
+def test_half_written_record_is_no_version(spark, work):
+    store = DatasetStore(spark, work)
+    store.commit({"t": store.write_table("t", spark.range(2))})
+    store.fs.write_text(f"{work}/_versions/000000000002.json", '{"tables": {"t"')
+    assert store.read("t").count() == 2
+    store.commit({"t": store.write_table("t", spark.range(5))})
+    assert store.read("t").count() == 5
+    assert not store.has_complete_version(("t", "other"))
+
+
+def test_empty_record_alone_is_no_version(spark, work):
+    store = DatasetStore(spark, work)
+    store.fs.mkdirs(f"{work}/_versions")
+    store.fs.write_text(f"{work}/_versions/000000000001.json", "")
+    assert store.current_version() is None
+
+
+def test_record_is_never_overwritten(spark, work):
+    store = DatasetStore(spark, work)
+    store.fs.publish_text(f"{work}/a.json", "1")
+    with pytest.raises(Exception, match="exist"):
+        store.fs.publish_text(f"{work}/a.json", "2")
+    assert store.fs.read_text(f"{work}/a.json") == "1"
