@@ -91,11 +91,14 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learns from the rows that have both a text and a language, SAMPLE_TEXTS of each at most."""
+    """Learns from the rows that have both a text and a language, SAMPLE_TEXTS of each at most.
+
+    Without any such row the model finds every text UNDETERMINED.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel.of({UNDETERMINED: np.array([], np.uint64)})
     space = 1 << 30
     limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(space * min(1.0, SAMPLE_TEXTS / n)))])
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(space)) < limits[F.col("lang")])
@@ -119,6 +122,10 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     return LanguageModel.of(known)
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify(text: Column, df: DataFrame, model: LanguageModel) -> Column:
     """``struct<lang, score>`` for each text of ``df``, from the text alone.
 
@@ -136,4 +143,4 @@ def identify(text: Column, df: DataFrame, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([names, pa.array(rates.max(1))], ["lang", "score"])
 
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(F.rlike(text, F.lit(r"\p{L}")), F.lit(False)), predicted(text)).otherwise(none)
+    return F.when(has_letter(text), predicted(text)).otherwise(none)
