@@ -47,7 +47,7 @@ def sentence_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     first = np.concatenate([begins[after < len(ends)], begins[before[before >= 0]]])
     final = np.concatenate([ends[after[after < len(ends)]], ends[before >= 0]])
     within = final <= words.first[text[first] + 1]
-    first, final = np.unique(np.stack([first[within], final[within]]), axis=1)
+    first, final = np.divmod(np.unique(first[within] * (n + 1) + final[within]), n + 1)
 
     powers = np.cumprod(np.full(n, BASE, np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * powers)])
@@ -62,13 +62,12 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             text, hashes, start, end = sentence_runs(part.column("text"))
-            order = np.lexsort((start, hashes, text))
-            text, hashes = text[order], hashes[order]
-            again = np.zeros(len(order), bool)
-            again[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
+            # Runs come in the order of their places, so all but the first of equal ones repeat it.
+            again = np.ones(len(text), bool)
+            again[np.unique(mixed(hashes.view(np.uint64) + text.astype(np.uint64) * BASE), return_index=True)[1]] = False
             ids = part.column("doc_id").take(pa.array(text))
             yield pa.record_batch(
-                [ids, pa.array(hashes), pa.array(start[order], pa.int32()), pa.array(end[order], pa.int32()), pa.array(again)],
+                [ids, pa.array(hashes), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(again)],
                 ["doc_id", "hash", "start", "end", "again"])
 
 
@@ -84,8 +83,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = texts.mapInArrow(_spans, SPANS)
     # Only a hash and the smallest and largest id travel from each task, however often a passage occurs.
     known = spans.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    elsewhere = spans.join(known.drop("last"), "hash").where("first < doc_id").select("doc_id", "start", "end", "first")
-    removed = elsewhere.unionByName(spans.where("again").select("doc_id", "start", "end", F.col("doc_id").alias("first")))
+    removed = spans.join(known.drop("last"), "hash", "left").where("again or first < doc_id")
+    removed = removed.select("doc_id", "start", "end", F.coalesce("first", "doc_id").alias("first"))
     by_doc = removed.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"), F.sort_array(F.collect_set("first")).alias("first_in"))
     by_doc = by_doc.select(F.struct("*").alias("_found"))
