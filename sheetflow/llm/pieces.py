@@ -13,6 +13,7 @@ at such places first, and the encodings of short parts are remembered.
 
 from __future__ import annotations
 
+import itertools
 import re
 import string
 from functools import lru_cache
@@ -20,6 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -147,6 +149,9 @@ def decode(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
         library = encoder(model).library
-        return pa.array([library.decode(a) if a else "" for a in arrays.to_pylist()], pa.string())
+        # Offsets and one flat list: turning each array into Python objects takes longer than decoding.
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False))])
+        flat = arrays.flatten().to_numpy().tolist()
+        return pa.array([library.decode(flat[a:b]) if a < b else "" for a, b in itertools.pairwise(ends.tolist())], pa.string())
 
     return text_of(ids)
