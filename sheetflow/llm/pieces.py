@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: Parts up to this length are remembered between texts, and so many of them at most.
 REMEMBERED_CHARS = 40
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 400_000
 
 
 class PieceEncoder(dict):
@@ -133,7 +133,7 @@ def encode(text: Column, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
         own = encoder(model)
-        packed = [own.encode(t) if t else b"" for t in texts.to_pylist()]
+        packed = [own.encode(t.as_py() or "") for t in texts]
         own.forget()
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -149,9 +149,9 @@ def decode(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
         library = encoder(model).library
-        # Offsets and one flat list: turning each array into Python objects takes longer than decoding.
+        # Only one text's ids are Python objects at a time.
         ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False))])
-        flat = arrays.flatten().to_numpy().tolist()
-        return pa.array([library.decode(flat[a:b]) if a < b else "" for a, b in itertools.pairwise(ends.tolist())], pa.string())
+        flat = arrays.flatten().to_numpy()
+        return pa.array([library.decode(flat[a:b].tolist()) if a < b else "" for a, b in itertools.pairwise(ends.tolist())], pa.string())
 
     return text_of(ids)
