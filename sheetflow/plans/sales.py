@@ -124,7 +124,6 @@ def build_customers(
     ``null_tokens`` turns spreadsheet null tokens into NULL in both inputs
     before deduplication; ``null_safe`` lets a NULL code match a NULL lookup
     country. Both are off by default: ``NA`` is a real country and region.
-    The lookup is broadcast when a bounded count proves it small.
     """
     if null_tokens:
         customers = customers.select(*[null_if_token(c).alias(c) for c in customers.columns])
