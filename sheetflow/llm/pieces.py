@@ -7,15 +7,15 @@ right one is the piece that may follow the last piece of the prefix before it. T
 side by side if merging their joined text alone gives just these two. The table then yields the
 ids when it is read backwards. The time is linear in the text, however long a text without blanks is.
 
-Merges never cross a place between two characters that stand side by side in no piece. Texts are cut
-at such places first, and the encodings of short parts are remembered.
+If no piece has a blank or a line end after another character, merges never cross these places. Texts
+are cut there first, and the encodings of short parts are remembered.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-import string
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -35,9 +35,9 @@ REMEMBERED_PARTS = 400_000
 class PieceEncoder(dict):
     """Encodes normalized text; as a dictionary it holds the packed ids of parts seen before."""
 
-    def __init__(self, model_file: str):
+    def __init__(self, library: sentencepiece.SentencePieceProcessor):
         super().__init__()
-        self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.library = library
         size = self.library.get_piece_size()
         special = {i for i in range(size)
                    if self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i)}
@@ -50,22 +50,21 @@ class PieceEncoder(dict):
         for piece in self.ids:  # with each piece, what has been learnt about pieces before it
             self.endings.add_word(piece, (len(piece), piece, {}))
         self.endings.make_automaton()
-        self.pairs = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        marks = "".join(c for c in string.punctuation if not any(p[1] == c and re.match(r"\w", p) for p in self.pairs))
+        self.unknown = re.compile(f"[^{re.escape(''.join(p for p in self.ids if len(p) == 1))}]")
         separable = not any(BLANK in p.lstrip(BLANK) or "\n" in p for p in self.ids)
-        after_word = rf"{BLANK}*\w+(?=[{re.escape(marks)}])|" if marks else ""
-        self.parts = re.compile(
-            f"{after_word}{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n" if separable else "(?s).+")
+        self.parts = re.compile(f"{BLANK}++[^{BLANK}\n]*+|[^{BLANK}\n]++|\n" if separable else "(?s).+")
 
     def merged(self, text: str) -> list[str]:
         """Plain merging, for texts as short as two pieces."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.scores.get(a + b, -np.inf), -i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if best == -np.inf:
-                break
-            parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
+        parts, score, none = list(text), self.scores.get, -np.inf
+        scores = [score(a + b, none) for a, b in itertools.pairwise(parts)]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            for i in (at - 1, at):
+                if 0 <= i < len(scores):
+                    scores[i] = score(parts[i] + parts[i + 1], none)
         return parts
 
     def compatible(self, before: str, piece: str) -> bool:
@@ -73,52 +72,51 @@ class PieceEncoder(dict):
         return self.merged(before + piece) == ([before, piece] if before else [piece])
 
     def encode_part(self, text: str) -> list[int]:
-        """The ids of a text whose neighbouring characters all stand together in some piece."""
-        if text not in self.ids and len(text) == 1:
-            return [self.byte_ids[b] for b in text.encode()]
+        """The ids of a text whose characters are all pieces."""
         last: list = ["", *[None] * len(text)]  # the last piece of each prefix
         for end, (size, piece, fits) in self.endings.iter(text):
             if last[end + 1] is None:
                 before = last[end + 1 - size]
-                if before not in fits:
-                    fits[before] = self.compatible(before, piece)
-                if fits[before]:
+                fit = fits.get(before)
+                if fit is None:
+                    fit = fits[before] = self.compatible(before, piece)
+                if fit:
                     last[end + 1] = piece
         ids, at = [], len(text)
         while at:
-            ids.append(self.ids[last[at]])
-            at -= len(last[at])
+            piece = last[at]
+            ids.append(self.ids[piece])
+            at -= len(piece)
         return ids[::-1]
 
     def __missing__(self, part: str) -> bytes:
-        cuts = [i for i in range(1, len(part)) if part[i - 1 : i + 1] not in self.pairs]
-        if cuts:
-            packed = b"".join(self[part[a:b]] for a, b in zip([0, *cuts], [*cuts, len(part)], strict=True))
-        else:
-            packed = np.array(self.encode_part(part), np.int32).tobytes()
+        ids, at = [], 0
+        for other in self.unknown.finditer(part):  # written as bytes, which nothing merges with
+            ids += self.encode_part(part[at : other.start()])
+            ids += [self.byte_ids[b] for b in other[0].encode()]
+            at = other.end()
+        packed = array("i", ids + self.encode_part(part[at:])).tobytes()
         if len(part) <= REMEMBERED_CHARS:
             self[part] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, packed as 32-bit integers."""
+        if len(self) > REMEMBERED_PARTS:  # so that memory stays bounded
+            self.clear()
         return b"".join(map(self.__getitem__, self.parts.findall(self.library.normalize(text))))
 
-    def forget(self) -> None:
-        """Called between batches, so that memory stays bounded."""
-        if len(self) > REMEMBERED_PARTS:
-            self.clear()
+
+@lru_cache(maxsize=1)
+def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The loaded model, once for each Python worker."""
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
 @lru_cache(maxsize=1)
 def encoder(model: bytes) -> PieceEncoder:
     """One encoder for each Python worker and model."""
-    import tempfile
-
-    with tempfile.NamedTemporaryFile(suffix=".model") as file:
-        file.write(model)
-        file.flush()
-        return PieceEncoder(file.name)
+    return PieceEncoder(processor(model))
 
 
 def encode(text: Column, model_file: str) -> Column:
@@ -134,7 +132,6 @@ def encode(text: Column, model_file: str) -> Column:
     def piece_ids(texts: pa.Array) -> pa.Array:
         own = encoder(model)
         packed = [own.encode(t.as_py() or "") for t in texts]
-        own.forget()
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
@@ -148,7 +145,7 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
-        library = encoder(model).library
+        library = processor(model)
         # Only one text's ids are Python objects at a time.
         ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False))])
         flat = arrays.flatten().to_numpy()

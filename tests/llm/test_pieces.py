@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import random
 
 import numpy as np
@@ -5,12 +7,12 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from sheetflow.llm.pieces import PieceEncoder, decode, encode
+from sheetflow.llm.pieces import PieceEncoder, decode, encode, processor
 
 
 @pytest.fixture(scope="module")
 def own(model):
-    return PieceEncoder(model)
+    return PieceEncoder(processor(Path(model).read_bytes()))
 
 
 def test_ids_equal_the_library(own):
