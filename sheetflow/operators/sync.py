@@ -24,12 +24,12 @@ from sheetflow.operators.latest import one_per_key
 
 def stale_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Target keys that the source no longer has (exact equality; NULL keys never match)."""
-    return target.select(*keys).join(source.select(*keys), keys, "left_anti")
+    return target.select(*keys).join(source.select(*keys).distinct(), keys, "left_anti")
 
 
 def delete_stale(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """The target rows whose key is still in the source; all columns unchanged."""
-    return target.join(source.select(*keys), keys, "left_semi")
+    return target.join(source.select(*keys).distinct(), keys, "left_semi")
 
 
 def resolve_source(source: DataFrame, keys: list[str], seq: str | None = None) -> DataFrame:

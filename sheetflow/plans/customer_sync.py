@@ -28,6 +28,11 @@ def _source(spark, folder) -> DataFrame:
     return customers_model(spark, folder)
 
 
+def _source_keys(spark, folder) -> DataFrame:
+    """The keys of the customers table; the country lookup neither adds nor drops any."""
+    return read_table(spark, folder, "shop_customers").select(F.col("id").alias("customer_id"))
+
+
 def _resolved(spark, folder) -> DataFrame:
     return ops.resolve_source(_source(spark, folder), KEYS)
 
@@ -42,7 +47,7 @@ TARGET_KEY_SCAN_SQL = "SELECT customer_id FROM target_customers"
 
 def stale_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Published customer keys that the new customers source no longer has."""
-    return ops.stale_keys(read_table(spark, folder, TARGET), _source(spark, folder), KEYS)
+    return ops.stale_keys(read_table(spark, folder, TARGET), _source_keys(spark, folder), KEYS)
 
 
 STALE_KEYS_SQL = r"""
@@ -56,7 +61,7 @@ WHERE NOT EXISTS (
 
 def delete_stale(spark: SparkSession, folder: str) -> DataFrame:
     """The published customers rows whose key is still in the source, unchanged."""
-    return ops.delete_stale(read_table(spark, folder, TARGET), _source(spark, folder), KEYS)
+    return ops.delete_stale(read_table(spark, folder, TARGET), _source_keys(spark, folder), KEYS)
 
 
 DELETE_STALE_SQL = r"""
