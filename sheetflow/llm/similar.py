@@ -3,8 +3,9 @@
 Each document's set of n-grams is represented by SKETCH tokens, one for each of as many hash functions,
 so that two sets share a token with the probability of their Jaccard similarity. A run splits all sets
 by one or two of the tokens, sampled at random, splits the parts that are still large again, and
-compares all pairs in small parts. Sampling ``1 / similarity`` tokens on average keeps a pair together
-on one path at any depth as expected. Runs are repeated until the target recall.
+compares all pairs within a part once it is small or hardly splits. Sampling ``1 / similarity``
+tokens on average keeps a pair together on one path at any depth as expected. Runs are repeated until
+the target recall.
 
 The pairs found so tie documents into clusters of candidates. All pairs within a cluster are then
 compared by their full n-gram sets, in blocks of bounded size, so a link in a cluster is never lost,
@@ -15,10 +16,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetflow.llm.components import components
@@ -30,12 +32,17 @@ SIMILARITY = 0.8
 RECALL = 0.999
 #: Tokens of a set.
 SKETCH = 64
-#: Parts of so many sets are compared at once; after DEPTH splits larger ones are dealt into parts by chance.
-PART, DEPTH = 100, 4
+#: Parts of more than PART sets are split again, up to DEPTH splits in all.
+PART, DEPTH = 100, 10
+#: Where a token is common to this share of a part on average, splits hardly shrink it. One bit of each of BITS tokens tells.
+ALIKE, BITS = 0.85, 16
+#: Larger parts are compared in pairs of blocks of about so many sets.
+PART_BLOCK = 8192
 #: Sets compared at once in the full check, from each of two blocks.
 BLOCK = 256
 #: Standard errors by which a sketch may fall short of the similarity.
 SLACK = 3
+PATHS = "key long, rep long, bits int"
 FACTORS = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,10 +88,12 @@ def _split(paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _deeper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``key`` (the path so far), ``rep`` and ``tokens`` to rows of the next paths."""
+    """From rows of ``key`` (the path so far), ``rep`` and ``tokens`` to rows of the next paths, with a bit of each of BITS tokens."""
     for batch in batches:
-        rows, paths = _split(batch.column("key").to_numpy().view(np.uint64), _matrix(batch.column("tokens")))
-        yield pa.record_batch([pa.array(paths.view(np.int64)), batch.column("rep").take(pa.array(rows))], ["key", "rep"])
+        tokens = _matrix(batch.column("tokens"))
+        rows, paths = _split(batch.column("key").to_numpy().view(np.uint64), tokens)
+        bits = ((tokens[:, :BITS] & 1) << np.arange(BITS, dtype=np.uint32)).sum(1).astype(np.int32)
+        yield pa.record_batch([pa.array(paths.view(np.int64)), batch.column("rep").take(pa.array(rows)), pa.array(bits[rows])], ["key", "rep", "bits"])
 
 
 def connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,13 +110,37 @@ def connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _tied(tokens: np.ndarray, least: float) -> np.ndarray:
+    """The first set that each connects to by sets which share ``least`` tokens.
+
+    A set once reached is not compared with others that were, so near copies take few comparisons.
+    """
+    root = np.arange(len(tokens))
+    rest, left = root[1:], np.ascontiguousarray(tokens[1:].T)
+    first, reached = 0, [0]
+    while len(rest):
+        if not reached:
+            first, reached = rest[0], [rest[0]]
+            rest, left = rest[1:], left[:, 1:]
+        near = (left == tokens[reached.pop()][:, None]).view(np.uint8).sum(0, dtype=np.uint8) >= least
+        if near.any():
+            root[rest[near]] = first
+            reached.extend(rest[near])
+            rest, left = rest[~near], left[:, ~near]
+    return root
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties the sets of each part whose tokens look similar enough."""
     least = SKETCH * SIMILARITY - SLACK * math.sqrt(SKETCH * SIMILARITY * (1 - SIMILARITY))
     for table in whole_groups(batches):
         keys, reps, tokens = table["key"].to_numpy(), table["rep"].to_numpy(), _matrix(table["tokens"])
         found = []
-        rows, step = np.arange(len(keys)), 1
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
+        large = np.diff(cuts) > PART
+        for a, b in zip(cuts[:-1][large], cuts[1:][large], strict=True):
+            found.append(np.stack([np.arange(a, b), a + _tied(tokens[a:b], least)]))
+        rows, step = np.flatnonzero(~np.repeat(large, np.diff(cuts))), 1
         while True:  # all pairs of rows in a part, by their distance
             rows = rows[rows + step < len(keys)]
             rows = rows[keys[rows] == keys[rows + step]]
@@ -126,24 +159,25 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidates(sets: DataFrame) -> DataFrame:
     """Edges ``a, b`` that tie similar sets of ``rep, tokens`` together."""
     runs = F.explode(F.array(*[F.lit(int(x)) for x in mixed(np.arange(1, runs_needed() + 1, dtype=np.uint64)).view(np.int64)]))
-    paths = sets.select(runs.alias("key"), "rep", "tokens").mapInArrow(_deeper, "key long, rep long")
+    paths = sets.select(runs.alias("key"), "rep", "tokens").mapInArrow(_deeper, PATHS)
+    leaning = [F.abs(2 * F.avg(F.shiftright("bits", k).bitwiseAND(1)) - 1) for k in range(BITS)]
     parts = []
     for depth in range(1, DEPTH + 1):
         paths = written(paths, "paths")
-        shared = paths.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        together = written(paths.join(shared, "key"), "parts")
-        parts.append(together.where(F.col("n") <= PART).select("key", "rep"))
-        large = together.where(F.col("n") > PART)
-        if large.isEmpty():
+        shared = paths.groupBy("key").agg(F.count("*").alias("n"), (reduce(Column.__add__, leaning) / BITS).alias("alike")).where("n > 1")
+        together = written(paths.drop("bits").join(shared, "key"), "parts")
+        done = (F.col("n") <= PART) | (F.col("alike") >= ALIKE) | F.lit(depth == DEPTH)
+        parts.append(together.where(done).select("key", "rep", F.ceil(F.col("n") / PART_BLOCK).cast("int").alias("blocks")))
+        large = together.where(~done)
+        if depth == DEPTH or large.isEmpty():
             break
-        if depth == DEPTH:
-            deal = F.pmod(F.xxhash64("rep", "key"), F.ceil(F.col("n") / PART))
-            parts.append(large.select(F.xxhash64("key", deal).alias("key"), "rep"))
-        paths = large.select("key", "rep").join(sets, "rep").mapInArrow(_deeper, "key long, rep long")
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    dealt = whole.join(sets, "rep").repartition("key").sortWithinPartitions("key")
+        paths = large.select("key", "rep").join(sets, "rep").mapInArrow(_deeper, PATHS)
+    whole = reduce(DataFrame.unionByName, parts)
+    # Each set meets every block of its part once.
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    met = whole.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "rep")
+    dealt = met.join(sets, "rep").repartition("key").sortWithinPartitions("key")
     return dealt.mapInArrow(_candidates, "a long, b long")
 
 
