@@ -1,7 +1,7 @@
 """Substring dedup: passages that a corpus holds more than once are kept only where they come first.
 
 Every run of consecutive sentences is hashed that begins or ends at a sentence and is just long
-enough to have RUN_WORDS words. A run's first document keeps it; in all others its sentences go.
+enough to have RUN_WORDS words. In long sentences, runs also begin and end at words chosen by hash. A run's first document keeps it; in all others its sentences go.
 """
 
 from __future__ import annotations
@@ -18,12 +18,23 @@ from sheetflow.llm.secrets import replaced
 
 #: Words that a run has at least.
 RUN_WORDS = 25
-#: A longer sentence is also cut after one in CUT_ONE_IN words, chosen by hash, and after a word that
-#: repeats the one before, so that runs fit into a passage that begins or ends within the sentence.
-LONG_SENTENCE, CUT_ONE_IN = 12, 6
+#: A sentence of more words is also cut after the word with the smallest hash of every so many neighbours.
+#: A run whose other side falls into such a sentence has RUN_WORDS words exactly. So any two texts that share
+#: RUN_WORDS + 2 * LONG_SENTENCE words have a run in common, wherever the passage begins and ends.
+LONG_SENTENCE = 12
 SPANS = "doc_id long, hash long, start int, end int, again boolean"
 
 
+def _least_of_neighbours(hashes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Marks the smallest of every LONG_SENTENCE neighbouring hashes in a sentence; of equal ones, all."""
+    if len(hashes) < LONG_SENTENCE:
+        return np.zeros(len(hashes), bool)
+    windows = np.lib.stride_tricks.sliding_window_view
+    least = windows(hashes, LONG_SENTENCE).min(1)
+    least[sentence[: len(least)] != sentence[LONG_SENTENCE - 1 :]] = 0
+    return windows(np.pad(least, LONG_SENTENCE - 1), LONG_SENTENCE).max(1) == hashes
+
+
 def sentence_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """``text, hash, start, end`` of all runs in a column, as arrays; places are code points in the text."""
     words = Words(texts)
@@ -37,15 +48,16 @@ def sentence_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     last[-1] = True
     ends = np.flatnonzero(last) + 1
     sizes = np.diff(ends, prepend=0)
-    again = np.append(False, words.hashes[1:] == words.hashes[:-1])
-    last |= (np.repeat(sizes, sizes) > LONG_SENTENCE) & (again | (words.hashes % np.uint64(CUT_ONE_IN) == 0))
-    ends = np.flatnonzero(last) + 1
-    begins = np.append(0, ends[:-1])
+    sentence = np.repeat(np.arange(len(ends)), sizes)
+    long = sizes[sentence] > LONG_SENTENCE
+    last |= long & _least_of_neighbours(words.hashes, sentence)
+    cuts = np.flatnonzero(last) + 1
+    begins = np.append(0, cuts[:-1])
 
-    after = np.searchsorted(ends, begins + RUN_WORDS)  # the sentence in which a run from each begin is long enough
-    before = np.searchsorted(begins, ends - RUN_WORDS, "right") - 1
-    first = np.concatenate([begins[after < len(ends)], begins[before[before >= 0]]])
-    final = np.concatenate([ends[after[after < len(ends)]], ends[before >= 0]])
+    begins, cuts = begins[begins + RUN_WORDS <= n], cuts[cuts >= RUN_WORDS]
+    enough, back_to = begins + RUN_WORDS, cuts - RUN_WORDS
+    first = np.concatenate([begins, np.where(long[back_to], back_to, (ends - sizes)[sentence[back_to]])])
+    final = np.concatenate([np.where(long[enough - 1], enough, ends[sentence[enough - 1]]), cuts])
     within = final <= words.first[text[first] + 1]
     first, final = np.divmod(np.unique(first[within] * (n + 1) + final[within]), n + 1)
 
