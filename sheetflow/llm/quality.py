@@ -3,7 +3,7 @@
 A group is a language and source. Its centre and spread come from the half of its documents that lie
 closest together (minimum covariance determinant), so junk doesn't widen the limits that should catch
 it. From a start at the medians, each step measures all documents by Mahalanobis distance and
-estimates again from the nearest. Small groups lean on the estimates over all documents. Everything
+estimates again from the nearest, until the estimates stand still. Small groups lean on the estimates over all documents. Everything
 is SQL: per-group sums, and a Cholesky factor written out as columns.
 """
 
@@ -21,8 +21,11 @@ WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-#: Share of a group's documents that the estimates rest on, and how often they are refined.
-CORE_SHARE, STEPS = 0.75, 3
+#: Share of a group's documents that the estimates rest on.
+CORE_SHARE = 0.5
+#: Estimates stand still when none moves by more than this part of a spread; approximate percentiles may keep them
+#: from it, so there are MOST_STEPS at most.
+STILL, MOST_STEPS = 0.02, 20
 #: How many documents the estimates over all documents count as in each group.
 PRIOR = 50
 #: The squared distance beyond which a document is rejected.
@@ -115,6 +118,13 @@ def _moments(points: DataFrame) -> DataFrame:
     return points.groupBy("group").agg(F.count("*").alias("n"), *sums, *products)
 
 
+def _moved(before: DataFrame, after: DataFrame) -> float:
+    """By how much of a spread the estimates differ at most."""
+    pairs = before.alias("old").join(after.alias("new"), "group")
+    changes = [F.abs(F.col(f"new.{c}") - F.col(f"old.{c}")) / F.col(f"old.l{c[1]}{c[1]}") for c in after.columns if c != "group"]
+    return pairs.agg(F.max(F.greatest(*changes))).first()[0] or 0.0
+
+
 def verdicts(stats: DataFrame) -> DataFrame:
     """``statistics`` with ``base_failed``, ``distance`` and ``kept``.
 
@@ -125,19 +135,22 @@ def verdicts(stats: DataFrame) -> DataFrame:
     points = written(stats.select("*", failed.alias("base_failed"), *(f.alias(f"x{i}") for i, f in enumerate(_features()))), "quality_points")
     sound = points.where("not base_failed").select("group", *(f"x{i}" for i in range(len(FEATURES))))
 
-    # The start: medians as centres and the spread between the quartiles, put as sums of a group.
-    quartiles = sound.groupBy("group").agg(F.count("*").alias("n"), *(
-        F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(len(FEATURES))))
-    middle = lambda i: F.col(f"q{i}")[1]
-    spread = lambda i: (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35
-    start = [(F.col("n") * middle(i)).alias(f"s{i}") for i in range(len(FEATURES))]
-    start += [(F.col("n") * (middle(i) * middle(j) + (spread(i) * spread(i) if i == j else 0))).alias(f"p{i}{j}")
-              for i in range(len(FEATURES)) for j in range(i + 1)]
-    estimates = _with_factor(quartiles.select("group", "n", *start))
-    for _ in range(STEPS):
+    # The start: medians as centres and median absolute deviations as spreads, put as sums of a group.
+    size = range(len(FEATURES))
+    centres = sound.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"c{i}") for i in size))
+    centres = written(centres, "quality_centres")
+    spreads = sound.join(centres, "group").groupBy("group").agg(*(
+        (1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"c{i}")), 0.5, 1000)).alias(f"d{i}") for i in size))
+    start = [(F.col("n") * F.col(f"c{i}")).alias(f"s{i}") for i in size]
+    start += [(F.col("n") * (F.col(f"c{i}") * F.col(f"c{j}") + (F.col(f"d{i}") * F.col(f"d{i}") if i == j else 0))).alias(f"p{i}{j}")
+              for i in size for j in range(i + 1)]
+    estimates = _with_factor(centres.join(spreads, "group").select("group", "n", *start))
+    for _ in range(MOST_STEPS):
         measured = _with_distance(sound, estimates)
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        estimates = _with_factor(_moments(measured.join(limits, "group").where("distance <= limit")))
+        before, estimates = estimates, _with_factor(_moments(measured.join(limits, "group").where("distance <= limit")))
+        if _moved(before, estimates) <= STILL:
+            break
 
     # The core's spread is less than the whole group's; half of the distances should lie below the median of chi-square.
     typical = _with_distance(sound, estimates).groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
