@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import fingerprints, language, licenses, mixing, pieces, quality, repeats, secrets, similar, warc
+from sheetflow.llm import (
+    divergence,
+    fingerprints,
+    importance,
+    language,
+    licenses,
+    mixing,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    similar,
+    warc,
+)
 from sheetflow.llm.work import written
 from sheetflow.operators.index import with_dense_index
 from sheetflow.session import new_work_dir
@@ -119,3 +132,14 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every place where a document has a known license or notice."""
     return licenses.license_matches(documents(spark, sf_dir))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and which tenth a draw by that likeness takes."""
+    plan = importance.resampling_plan(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return plan.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set them apart."""
+    return divergence.audit(documents(spark, sf_dir))
