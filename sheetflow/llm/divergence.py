@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetflow.llm.hashing import BASE, Words, mixed, slices
+from sheetflow.llm.language import FOLDED
 from sheetflow.llm.work import written
 
-#: Small letters and all bytes beyond ASCII stand for themselves, capitals for small letters, all else for a blank.
-LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint8)
 #: Documents of its language that a term must be in.
 LEAST_DOCUMENTS = 3
 #: Bytes of the prefixes that are counted before whole terms are.
@@ -38,7 +37,7 @@ class Terms(Words):
     """The terms of a text column. ``langs`` has a number for the language of each text."""
 
     def __init__(self, texts: pa.Array, langs: pa.Array):
-        super().__init__(texts, LETTERS)
+        super().__init__(texts, FOLDED)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
         self.lang = langs.to_numpy().astype(np.uint64)[self.text]
 
