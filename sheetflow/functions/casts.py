@@ -53,14 +53,15 @@ def decimal_from_text(c, precision: int = 10, scale: int = 2) -> Column:
     White space around the number is ignored; signed plain or exponent
     notation converts. Anything else (thousands separators, currency signs,
     ``NaN``, empty text) and values that overflow once rounded give NULL.
-    A number below ``10 ** (exponent + whole digits)`` that can only round to
-    zero is not converted, since writing out a far exponent takes very long.
+    A number that is zero, or so small that it can only round to it, is not
+    converted by its exponent, since writing out a far one takes very long.
     """
     number = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1)
     exponent = F.regexp_extract(number, r"[eE]([+-]?\d+)$", 1).try_cast("double")
     whole = F.length(F.regexp_extract(number, r"^[+-]?0*(\d*)", 1))
+    is_zero = F.rlike(number, F.lit(r"^[+-]?[0.]+[eE]"))
     target = f"decimal({precision},{scale})"
-    return F.when(exponent + whole < -scale, F.lit(0).cast(target)).otherwise(number.try_cast(target))
+    return F.when(is_zero | (exponent + whole < -scale), F.lit(0).cast(target)).otherwise(number.try_cast(target))
 
 
 def int_from_text(c) -> Column:

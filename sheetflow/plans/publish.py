@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.operators.checks import split_valid, withhold_repeated_keys
+from sheetflow.operators.checks import TableDefinition, broken_rules, split_valid, withhold_repeated_keys
 from sheetflow.operators.index import with_dense_index
 from sheetflow.operators.profile import union_all
 from sheetflow.plans.sales import (
@@ -66,22 +66,29 @@ def publish_extract(
     store = DatasetStore(spark, location)
     if keep_existing and store.has_complete_version(("orders", "customers", "products")):
         return store.current_version()
-    tables, rejected, tagged_frames = {}, [], []
-    star = build_star(exports)
-    for name, definition in STAR:
-        # Checked once, kept for the two writes (published rows and quarantine).
-        df = star[name].persist(StorageLevel.MEMORY_AND_DISK)
-        tagged_frames.append(df)
-        valid, bad = split_valid(df, definition)
-        tables[name] = valid
+    tables, rejected = {}, []
+    for name, df in build_star(exports).items():
+        tables[name], bad = _write_checked(store, name, df, dict(STAR)[name])
         rejected.append(_quarantine_rows(name, bad))
-    tables["quarantine"] = union_all(rejected)
-    order = {name: [F.col(d.names[0]).asc_nulls_first()] for name, d in STAR}
-    try:
-        return store.publish(tables, sort_by=order)
-    finally:
-        for df in tagged_frames:
-            df.unpersist()
+    tables["quarantine"] = store.write_table("quarantine", union_all(rejected))
+    return store.commit(tables, keep=False)
+
+
+def _write_checked(store: DatasetStore, name: str, df: DataFrame, definition: TableDefinition) -> tuple[str, DataFrame]:
+    """Write a table once, with a folder for each set of broken rules: ``(folder of the sound rows, the others)``.
+
+    Rows are ordered by id, and by all other columns within it, so that an id with many rows is split
+    between tasks. The rows that break rules have them in ``rules``.
+    """
+    rules = F.concat_ws(",", broken_rules(definition))
+    tagged = df.withColumn("_broken", F.when(rules == "", "none").otherwise(rules))
+    order = [F.col("_broken"), *(F.col(c).asc_nulls_first() for c in df.columns)]
+    folder = store.write_table(name, tagged, order, partition_by=["_broken"])
+    written = store.spark.read.schema(tagged.schema).parquet(f"{store.location}/{folder}")
+    bad = written.where("_broken <> 'none'").withColumn("rules", F.split("_broken", ",")).drop("_broken")
+    if not store.fs.exists(f"{store.location}/{folder}/_broken=none"):
+        return store.write_table(name, df.limit(0)), bad
+    return f"{folder}/_broken=none", bad
 
 
 def extract_stats(store: DatasetStore, version: str | None = None) -> DataFrame:
@@ -182,7 +189,7 @@ def database_sources(exports: dict[str, DataFrame], withhold_repeats: bool):
         cached.append(model)
         valid, bad = split_valid(model, definition, check_length=False)
         withheld.append(_quarantine_rows(definition.name, bad))
-        if withhold_repeats:
+        if withhold_repeats and definition is not ORDERS_DB:  # a dense index has no repeats
             valid, repeated = withhold_repeated_keys(valid, list(definition.primary_key))
             withheld.append(_quarantine_rows(
                 definition.name, repeated.withColumn("rules", F.array(F.lit("repeated_key")))
@@ -210,12 +217,12 @@ def database_stats(target) -> DataFrame:
     ])
 
 
-def _keep_quarantine(spark, target, location, quarantine: DataFrame) -> None:
-    """Quarantined rows go beside the tables: into the dataset, or a folder for a database."""
+def _beside(spark, target, location, quarantine: DataFrame) -> dict:
+    """How to keep the quarantined rows: in the dataset's own commit, or for a database in a folder, written first."""
     if isinstance(target, ParquetTarget):
-        target.store.commit({"quarantine": target.store.write_table("quarantine", quarantine)})
-    else:
-        quarantine.write.parquet(f"{location or new_work_dir(spark, 'database_quarantine')}/quarantine")
+        return {"beside": {"quarantine": quarantine}}
+    quarantine.write.parquet(f"{location or new_work_dir(spark, 'database_quarantine')}/quarantine")
+    return {}
 
 
 def database_overwrite(spark: SparkSession, folder: str, location: str | None = None, target=None) -> DataFrame:
@@ -228,8 +235,8 @@ def database_overwrite(spark: SparkSession, folder: str, location: str | None =
     target = target or ParquetTarget(spark, location or new_work_dir(spark, "database"))
     sources, quarantine, cached = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=True)
     try:
-        target.overwrite(sources, keys_checked=True)  # NULL and repeated keys were withheld
-        _keep_quarantine(spark, target, location, quarantine)
+        # NULL and repeated keys were withheld.
+        target.overwrite(sources, keys_checked=True, **_beside(spark, target, location, quarantine))
     finally:
         for df in cached:
             df.unpersist()
@@ -254,8 +261,8 @@ def database_sync(spark: SparkSession, folder: str, location: str | None = None,
         target.adopt(published, table_path(folder, "target_customers"))
     sources, quarantine, cached = database_sources(read_exports(spark, folder, _SALES), withhold_repeats=False)
     try:
-        counts = target.sync(sources, unique={"orders"})  # the dense index is unique by construction
-        _keep_quarantine(spark, target, location, quarantine)
+        # The dense index is unique by construction.
+        counts = target.sync(sources, unique={"orders"}, **_beside(spark, target, location, quarantine))
     finally:
         for df in cached:
             df.unpersist()

@@ -68,6 +68,10 @@ class HadoopFS:
     def is_file(self, path: str) -> bool:
         return bool(self._fs.getFileStatus(self._p(path)).isFile())
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system, as Spark's file sources name it."""
+        return self._fs.makeQualified(self._p(path)).toString()
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 

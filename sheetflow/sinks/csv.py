@@ -6,7 +6,8 @@ is the opt-in single named file a BI tool expects, written by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sheetflow.session import HadoopFS
 from sheetflow.sources.csv import NULL_TOKEN, escape_null_token
@@ -41,6 +42,13 @@ def write_csv(df: DataFrame, path: str, null_token: str = NULL_TOKEN, mode: str
     writer.csv(path)
 
 
+def csv_line(cells: Column) -> Column:
+    """An array of texts as one CSV record; NULL and empty text are empty fields, nothing is trimmed."""
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    field = lambda c: F.when(F.rlike(c, F.lit('[",\r\n]')), quoted(c)).otherwise(F.coalesce(c, F.lit("")))
+    return F.array_join(F.transform(cells, field), ",")
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str, order=None, null_token: str = NULL_TOKEN) -> str:
     """Replace ``folder`` with exactly one CSV file named ``file_name``; return its path.
 

@@ -148,11 +148,11 @@ class DatasetStore:
 
     # -- writes ---------------------------------------------------------------------------
 
-    def write_table(self, table: str, df: DataFrame, sort_by: list | None = None) -> str:
+    def write_table(self, table: str, df: DataFrame, sort_by: list | None = None, partition_by: list[str] = ()) -> str:
         """Write one table's data (not yet visible); returns its folder for :meth:`commit`."""
         rel = f"data/{table}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
         out = df.orderBy(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(f"{self.location}/{rel}")
+        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.location}/{rel}")
         return rel
 
     def commit(self, tables: dict[str, str], keep: bool = True, note: dict | None = None) -> str:

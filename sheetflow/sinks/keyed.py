@@ -69,8 +69,9 @@ class ParquetTarget:
         if d.primary_key and key_violations(df, list(d.primary_key)).limit(1).count():
             raise ValueError(f"{d.name}: primary key {d.primary_key} is NULL or repeated; nothing was written")
 
-    def overwrite(self, tables: list[tuple[TableDefinition, DataFrame]], keys_checked: bool = False) -> None:
-        """Replace the rows of every named table in full, as one commit.
+    def overwrite(self, tables: list[tuple[TableDefinition, DataFrame]], keys_checked: bool = False,
+                  beside: dict[str, DataFrame] | None = None) -> None:
+        """Replace the rows of every named table in full, as one commit with the tables ``beside`` them.
 
         Keys are checked first (one aggregate per table) unless the caller
         already guarantees them, e.g. by withholding repeated keys.
@@ -79,19 +80,22 @@ class ParquetTarget:
         if not keys_checked:
             for d, df in tables:
                 self._check_keys(d, df)
-        written = {d.name: self.store.write_table(d.name, df.select(*d.names)) for d, df in tables}
+        written = {name: self.store.write_table(name, df) for name, df in (beside or {}).items()}
+        written |= {d.name: self.store.write_table(d.name, df.select(*d.names)) for d, df in tables}
         self.store.commit(written, note={"definitions": {n: _to_json(x) for n, x in self.definitions().items()}})
 
     def sync(self, tables: list[tuple[TableDefinition, DataFrame]], allow_delete_all: bool = False,
-             unique: set[str] = frozenset()) -> dict:
+             unique: set[str] = frozenset(), beside: dict[str, DataFrame] | None = None) -> dict:
         """Delete vanished keys and upsert every source row, for all tables in one commit.
 
+        The tables ``beside`` them are replaced in the same commit.
+
         Returns ``{table: {'deleted', 'upserted'}}``. Raises before anything
         is committed (all targets unchanged) on a NULL key or an empty source.
         Tables named in ``unique`` are known to hold one source row per key.
         """
         self.create_tables([d for d, _ in tables])
-        counts, written = {}, {}
+        counts, written = {}, {name: self.store.write_table(name, df) for name, df in (beside or {}).items()}
         for d, source in tables:
             target = self.read(d.name)
             new_table, counts[d.name] = ops.sync(

@@ -8,11 +8,22 @@ values all survive a round trip.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from sheetflow.operators.checks import TableDefinition, convert
 
+# Executors need no installed copy of the record reader: it travels by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Written for NULL and read back as NULL. A text that is this token, or backslashes before it, gets one
 #: more backslash in the file and loses it on reading, so no text is taken for NULL.
 NULL_TOKEN = "\\N"
@@ -87,3 +98,41 @@ def load_csv_typed(
         *definition.names, F.col("_bad").alias("column_name"), F.lit("bad_number").alias("rule")
     )
     return loaded, rejected
+
+
+#: Records of CSV texts that leave a task together.
+_RECORDS = 8192
+
+
+def csv_records(files: DataFrame, text_col: str = "content") -> DataFrame:
+    """Every record of CSV files that a column holds as text: the other columns, ``row_number`` and ``cells``.
+
+    A file's first record has number 1. Quoted fields may hold commas, line breaks and doubled quotes;
+    no text is trimmed, and an empty field is NULL. Blank lines are no records. Files are parsed one
+    record at a time, each in one task.
+    """
+    others = [c for c in files.columns if c != text_col]
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+
+        def some(rows: list[tuple[int, int, list]], batch: pa.RecordBatch) -> pa.RecordBatch:
+            at, numbers, cells = zip(*rows, strict=True)
+            kept = [batch.column(c).take(pa.array(at)) for c in others]
+            return pa.record_batch(
+                [*kept, pa.array(numbers, pa.int32()), pa.array(cells, pa.list_(pa.string()))], [*others, "row_number", "cells"])
+
+        for batch in batches:
+            rows = []
+            for i, text in enumerate(batch.column(text_col)):
+                records = (r for r in csv.reader(io.StringIO(text.as_py() or "", newline="")) if r)
+                for number, record in enumerate(records, 1):
+                    rows.append((i, number, [field or None for field in record]))
+                    if len(rows) == _RECORDS:
+                        yield some(rows, batch)
+                        rows = []
+            if rows:
+                yield some(rows, batch)
+
+    schema = files.select(*others).schema.add("row_number", IntegerType()).add("cells", ArrayType(StringType()))
+    return files.mapInArrow(parsed, schema)

@@ -14,6 +14,7 @@ in one batch (see :func:`decode_workbooks`).
 from __future__ import annotations
 
 import functools
+import re
 import sys
 
 import pyarrow as pa
@@ -116,28 +117,27 @@ def file_status(decoded: DataFrame) -> DataFrame:
     )
 
 
-def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> DataFrame:
+def list_workbooks(spark: SparkSession, folder: str, suffix: str = ".xlsx", paths: list[str] | None = None) -> DataFrame:
     """A landing folder as a workbook listing: ``file_id, path, modified_ts, size_bytes, content``.
 
+    With ``paths``, only these files of the folder are listed and read.
     ``file_id`` is a hash of path and modification time, so a re-upload under
     the same path is a different file. Spark's file sources skip zero-length
     files, so those are added back from the folder's listing (as empty
     content) and end up quarantined as unreadable instead of vanishing.
     """
-    raw = (
-        spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "true").load(folder)
-        .select("path", F.unix_millis("modificationTime").alias("_millis"),
-                F.col("length").alias("size_bytes"), "content")
-    )
-    empty = HadoopFS(spark, folder).empty_files(folder, suffix)
-    if empty:
-        rows = spark.createDataFrame(empty, "path string, _millis bigint").select(
-            "path", "_millis", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").cast("binary").alias("content"),
-        )
-        raw = raw.unionByName(rows)
+    empty = [e for e in HadoopFS(spark, folder).empty_files(folder, suffix) if paths is None or e[0] in set(paths)]
+    columns = ["path", "_millis", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(b"").cast("binary").alias("content")]
+    found = spark.createDataFrame(empty, "path string, _millis bigint").select(*columns)
+    # File sources take paths for patterns, so characters that mean something there are escaped.
+    chosen = folder if paths is None else [re.sub(r"([\\{}\[\]*?,])", r"\\\1", p) for p in paths]
+    if chosen:
+        reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", "true")
+        found = reader.load(chosen).select(
+            "path", F.unix_millis("modificationTime").alias("_millis"), F.col("length").alias("size_bytes"), "content",
+        ).where("size_bytes > 0").unionByName(found)
     # The id hashes the instant (epoch milliseconds), so it does not depend on the session time zone.
-    return raw.select(
+    return found.select(
         F.xxhash64("path", "_millis").alias("file_id"),
         "path",
         F.timestamp_millis("_millis").cast("timestamp_ntz").alias("modified_ts"),

@@ -9,11 +9,10 @@ Cell text rules:
 * shared, inline and rich strings: their exact text (runs concatenated)
 * booleans: ``TRUE`` / ``FALSE``; error cells: their code, e.g. ``#N/A``
 * formulas: their cached value, typed as the cell says
-* numbers: whole numbers without a fraction, others as the shortest text
-  that identifies the double, so equal values give equal text
-* date-formatted numbers: ISO text of the instant (``YYYY-MM-DD`` or
-  ``YYYY-MM-DD HH:MM:SS`` when the format shows a time), taking the
-  workbook's 1900 or 1904 date system into account
+* numbers: plain decimals without trailing zeros, as few digits as identify
+  the double, so equal values give equal text
+* date-formatted numbers: ``YYYY-MM-DD HH:MM:SS`` of the nearest second, taking
+  the workbook's 1900 or 1904 date system into account
 * a number or date that is none, or out of range: the stored text, as a string
 """
 
@@ -23,9 +22,10 @@ import datetime as dt
 import io
 import math
 import re
+import xml.etree.ElementTree as ET
 import zipfile
 import zlib
-import xml.etree.ElementTree as ET
+from decimal import Decimal
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -33,7 +33,6 @@ _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 _BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(45, 48))
-_BUILTIN_TIME_FORMATS = {18, 19, 20, 21, 22, 45, 46, 47}
 _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 # Kinds reported per cell, used for type inference.
@@ -81,16 +80,13 @@ def _text_of(elem) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
 
 
-def _format_kind(code: str) -> str | None:
-    """'date', 'datetime' or None for a custom number format code."""
-    bare = _QUOTED.sub("", code).lower()
-    if not any(ch in bare for ch in "ymdhs"):
-        return None
-    return "datetime" if ("h" in bare or "s" in bare) else "date"
+def _shows_date(code: str) -> bool:
+    """Whether a custom number format displays a date or time."""
+    return any(ch in "ymdhs" for ch in _QUOTED.sub("", code).lower())
 
 
-def _styles(z: zipfile.ZipFile, path: str) -> list[str | None]:
-    """Per cell style index: 'date', 'datetime' or None."""
+def _styles(z: zipfile.ZipFile, path: str) -> list[bool]:
+    """Per cell style index, whether it displays numbers as dates."""
     if path not in z.namelist():
         return []
     root = ET.fromstring(z.read(path))
@@ -98,17 +94,12 @@ def _styles(z: zipfile.ZipFile, path: str) -> list[str | None]:
     fmts = root.find(_NS + "numFmts")
     if fmts is not None:
         for f in fmts:
-            custom[int(f.get("numFmtId"))] = _format_kind(f.get("formatCode") or "")
+            custom[int(f.get("numFmtId"))] = _shows_date(f.get("formatCode") or "")
     out = []
     xfs = root.find(_NS + "cellXfs")
     for xf in (xfs if xfs is not None else []):
         fid = int(xf.get("numFmtId") or 0)
-        if fid in custom:
-            out.append(custom[fid])
-        elif fid in _BUILTIN_DATE_FORMATS:
-            out.append("datetime" if fid in _BUILTIN_TIME_FORMATS else "date")
-        else:
-            out.append(None)
+        out.append(custom.get(fid, fid in _BUILTIN_DATE_FORMATS))
     return out
 
 
@@ -126,67 +117,45 @@ def _resolve(base: str, target: str) -> str:
     return "/".join(out)
 
 
-def _serial_to_text(value: float, date1904: bool, kind: str) -> str:
+def _serial_to_text(value: float, date1904: bool) -> str:
     if date1904:
         base = dt.datetime(1904, 1, 1)
     elif value < 60:
         base = dt.datetime(1899, 12, 31)  # before the fictitious 1900-02-29
     else:
         base = dt.datetime(1899, 12, 30)
-    ms = round(value * 86_400_000)
-    when = base + dt.timedelta(milliseconds=ms)
-    if kind == "date" and when.time() == dt.time(0):
-        return when.strftime("%Y-%m-%d")
-    return when.strftime("%Y-%m-%d %H:%M:%S")
+    when = base + dt.timedelta(seconds=math.floor(value * 86_400 + 0.5))
+    return when.isoformat(" ")
 
 
 def number_text(value: float) -> tuple[str, str]:
-    if value.is_integer():
-        return str(int(value)), INT
-    return repr(value), FLOAT
+    text = format(Decimal(repr(value)), "f")
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return ("0" if text == "-0" else text), INT if value.is_integer() else FLOAT
 
 
 def open_workbook(content: bytes):
     """``(zip, sheet name, sheet part, date1904, styles, shared strings)`` of the first sheet."""
-    if not content:
-        raise UnreadableWorkbook("empty")
-    try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    except _DAMAGE as e:
-        raise UnreadableWorkbook(str(e)) from e
-    sheets = wb.find(_NS + "sheets")
-    first = sheets[0] if sheets is not None and len(sheets) else None
-    if first is None:
-        raise UnreadableWorkbook("no sheet")
+    z = zipfile.ZipFile(io.BytesIO(content))
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    first = wb.find(_NS + "sheets")[0]
     pr = wb.find(_NS + "workbookPr")
     date1904 = pr is not None and (pr.get("date1904") or "").lower() in ("1", "true")
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(_PKG_REL_NS + "Relationship")}
-    rid = first.get(_REL_NS + "id")
-    if rid not in targets:
-        raise UnreadableWorkbook("sheet part missing")
-    sheet_part = _resolve("xl/workbook.xml", targets[rid])
-    styles_part = next(
-        (_resolve("xl/workbook.xml", t) for t in targets.values() if t and t.endswith("styles.xml")), "xl/styles.xml"
-    )
-    strings_part = next(
-        (_resolve("xl/workbook.xml", t) for t in targets.values() if t and t.endswith("sharedStrings.xml")),
-        "xl/sharedStrings.xml",
-    )
-    try:
-        styles = _styles(z, styles_part)
-        shared = []
-        if strings_part in z.namelist():
-            for _, si in ET.iterparse(io.BytesIO(z.read(strings_part))):
-                if si.tag == _NS + "si":
-                    shared.append(_text_of(si))
-                    si.clear()
-        if sheet_part not in z.namelist():
-            raise UnreadableWorkbook("sheet part missing")
-    except _DAMAGE as e:
-        raise UnreadableWorkbook(str(e)) from e
-    return z, first.get("name"), sheet_part, date1904, styles, shared
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(_PKG_REL_NS + "Relationship") if r.get("Target")}
+
+    def part(ending: str) -> str:
+        return next((_resolve("xl/workbook.xml", t) for t in targets.values() if t.endswith(ending)), f"xl/{ending}")
+
+    shared = []
+    if part("sharedStrings.xml") in z.namelist():
+        for _, si in ET.iterparse(z.open(part("sharedStrings.xml"))):
+            if si.tag == _NS + "si":
+                shared.append(_text_of(si))
+                si.clear()
+    sheet = _resolve("xl/workbook.xml", targets[first.get(_REL_NS + "id")])
+    return z, first.get("name"), sheet, date1904, _styles(z, part("styles.xml")), shared
 
 
 def read_rows(content: bytes):
@@ -195,12 +164,11 @@ def read_rows(content: bytes):
     Raises :class:`UnreadableWorkbook` for content that is not a workbook,
     including a sheet part that is truncated or not well-formed XML.
     """
-    z, name, part, date1904, styles, shared = open_workbook(content)
     rows = []
     try:
-        data = z.read(part)
+        z, name, part, date1904, styles, shared = open_workbook(content)
         next_row = 1
-        for _, row in ET.iterparse(io.BytesIO(data)):
+        for _, row in ET.iterparse(z.open(part)):
             if row.tag != _NS + "row":
                 continue
             number = int(row.get("r") or next_row)
@@ -245,11 +213,11 @@ def _cell(c, shared, styles, date1904):
     if t == "e":
         return text, ERROR
     s = c.get("s")
-    fmt = styles[int(s)] if s is not None and int(s) < len(styles) else None
+    is_date = s is not None and int(s) < len(styles) and styles[int(s)]
     try:
         value = float(text)
         if not math.isfinite(value):
             return text, STRING
-        return (_serial_to_text(value, date1904, fmt), DATE) if fmt is not None else number_text(value)
+        return (_serial_to_text(value, date1904), DATE) if is_date else number_text(value)
     except (ValueError, OverflowError):  # no number, or no date of the calendar
         return text, STRING

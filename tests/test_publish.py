@@ -64,6 +64,17 @@ def test_database_sync_refuses_bad_source_and_changes_nothing(spark, medium, wor
         df.unpersist()
 
 
+def test_failed_quarantine_leaves_the_tables_unchanged(spark, small, work):
+    target = ParquetTarget(spark, work)
+    pub.database_sync(spark, small, work)
+    before = target.store.current_version()
+    sources, quarantine, _ = pub.database_sources(read_exports(spark, small, pub._SALES), withhold_repeats=False)
+    broken = quarantine.withColumn("row", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        target.sync(sources, beside={"quarantine": broken})
+    assert target.store.current_version() == before
+
+
 def test_jdbc_statements_quote_and_key():
     from sheetflow.plans.sales import ORDERS_DB, PRODUCTS_DB
 
