@@ -94,6 +94,43 @@ def sync_into_store(store: DatasetStore, table: str, source: DataFrame, keys: li
     return counts
 
 
+#: The largest share of published customers that a guarded sync may delete.
+ALLOWED_LOSS = 0.10
+#: Keys that a sketch of keys holds, as a power of two. With fewer keys the estimate is exact.
+SKETCH_BITS = 16
+
+
+def estimated_loss(target: DataFrame, source: DataFrame, key: str, allowed: float = ALLOWED_LOSS) -> DataFrame:
+    """One row that tells, before any join, how many target keys a sync with ``source`` would delete.
+
+    Returns ``target_keys, lost_keys, lost_share, refused``. Each side becomes one sketch of its keys,
+    and the difference of both is estimated. A sync is refused if it would delete more than the
+    ``allowed`` share, or if the source is empty.
+    """
+    sides = target.select(F.col(key).alias("held"), F.lit(None).alias("left")).unionAll(source.select(F.lit(None), F.col(key)))
+    sketch = lambda side: F.theta_sketch_agg(side, SKETCH_BITS).alias(side)
+    counted = sides.agg(F.count("held").alias("target_keys"), F.count("left").alias("source_keys"), sketch("held"), sketch("left"))
+    counted = counted.withColumn("lost_keys", F.theta_sketch_estimate(F.theta_difference("held", "left")))
+    share = F.when(F.col("target_keys") > 0, F.col("lost_keys") / F.col("target_keys")).otherwise(0.0)
+    counted = counted.withColumn("lost_share", share)
+    return counted.select("target_keys", "lost_keys", "lost_share", ((F.col("lost_share") > allowed) | (F.col("source_keys") == 0)).alias("refused"))
+
+
+def sync_delete_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a sync of the customer export would delete too many published customers."""
+    return estimated_loss(read_table(spark, folder, TARGET), _source_keys(spark, folder), KEYS[0])
+
+
+def sync_customers_guarded(spark: SparkSession, folder: str, location: str | None = None, allowed: float = ALLOWED_LOSS) -> DataFrame:
+    """As :func:`sync_customers`, but raises before it starts if the sync would delete too many customers."""
+    store = DatasetStore(spark, location) if location else None
+    target = store.read("customers") if store and store.has_table("customers") else read_table(spark, folder, TARGET)
+    loss = estimated_loss(target, _source_keys(spark, folder), KEYS[0], allowed).first()
+    if loss["refused"]:
+        raise ValueError(f"the sync would delete about {loss['lost_keys']} of {loss['target_keys']} customers; nothing was changed")
+    return sync_customers(spark, folder, location)
+
+
 def sync_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Mirror the customers source into a published copy of the customers table; return the result.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.casts import decimal_from_text
 from sheetflow.operators.latest import last_per_key
+from sheetflow.session import new_work_dir
+from sheetflow.sinks.dataset import DatasetStore
 from sheetflow.sources.exports import read_table, read_with_position
 
 _TIME = r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -134,3 +136,43 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, mon
        count(DISTINCT customer_id) AS customers, sum(usd) AS revenue
 FROM d GROUP BY cohort, month
 """
+
+
+#: Size of the quantile sketches of prices: about a third of a point of rank is their usual error.
+SKETCH_SIZE = 1000
+PERCENTILES = (5, 25, 50, 75, 95, 99)
+
+
+def price_summaries(orders: DataFrame) -> DataFrame:
+    """One row for each month of ``month, price``: count, extremes and a quantile sketch of the prices in cents."""
+    cents = (F.col("price") * 100).cast("long")
+    return orders.where("price is not null").groupBy("month").agg(
+        F.count("*").alias("orders"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+        F.kll_sketch_agg_bigint(cents, SKETCH_SIZE).alias("prices"))
+
+
+def add_price_summaries(store: DatasetStore, summaries: DataFrame) -> None:
+    """Store monthly summaries, each in place of an earlier one of its month; all other months stay."""
+    if store.has_table("price_summaries"):
+        months = summaries.select(F.col("month").alias("_new"))
+        held = store.read("price_summaries")
+        summaries = held.join(F.broadcast(months), F.col("month").eqNullSafe(F.col("_new")), "left_anti").unionByName(summaries)
+    store.publish({"price_summaries": summaries.coalesce(1)}, keep=True)
+
+
+def price_distribution(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """How order values are distributed by month, by year and overall.
+
+    Orders are summarised once, by month. The summaries are stored at ``location``, and every period,
+    also of months that other runs added, is merged from them. Orders without a month count overall only.
+    """
+    orders = _last(spark, folder, "shop_orders", "id", ["purchase_ts", "usd_price"])
+    priced = orders.select(F.date_format(date_from_text("purchase_ts"), "yyyy-MM").alias("month"), decimal_from_text("usd_price").alias("price"))
+    store = DatasetStore(spark, location or new_work_dir(spark, "price_summaries"))
+    add_price_summaries(store, price_summaries(priced))
+    periods = F.array_compact(F.array("month", F.substring("month", 1, 4), F.lit("all")))
+    merged = store.read("price_summaries").withColumn("period", F.explode(periods)).groupBy("period").agg(
+        F.sum("orders").alias("orders"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+        F.kll_merge_agg_bigint("prices").alias("prices"))
+    price = lambda p: (F.kll_sketch_get_quantile_bigint("prices", F.lit(p / 100)) / F.lit(100)).cast("decimal(10,2)").alias(f"p{p:02d}")
+    return merged.select("period", "orders", "min_price", *map(price, PERCENTILES), "max_price")

@@ -2,6 +2,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from sheetflow.operators import sync as ops
 from sheetflow.plans import customer_sync as cs
@@ -115,3 +116,18 @@ def test_failed_sync_leaves_store_unchanged(spark, medium, work):
     with pytest.raises(ValueError):
         cs.sync_into_store(store, "customers", bad, ["customer_id"], cs.CUSTOMER_COLUMNS)
     assert store.current_version() == before
+
+
+def test_delete_guard(spark, medium, work):
+    keys = lambda a, b: spark.range(a, b).select(F.col("id").cast("string").alias("customer_id"))
+    row = lambda target, source: tuple(cs.estimated_loss(target, source, "customer_id").first())
+    assert row(keys(0, 100), keys(5, 200).union(keys(5, 200))) == (100, 5, 0.05, False)
+    assert row(keys(0, 100), keys(20, 200)) == (100, 20, 0.2, True)
+    assert row(keys(0, 100), keys(0, 0)) == (100, 100, 1.0, True)
+    assert row(keys(0, 0), keys(0, 10)) == (0, 0, 0.0, False)
+    many = cs.estimated_loss(keys(0, 1_000_000), keys(100_000, 3_000_000), "customer_id").first()
+    assert abs(many.lost_keys - 100_000) < 20_000
+    with pytest.raises(ValueError, match="nothing was changed"):
+        cs.sync_customers_guarded(spark, medium, work, allowed=0.01)
+    assert not DatasetStore(spark, work).has_table("customers")
+    assert cs.sync_customers_guarded(spark, medium, work).count() > 0
