@@ -23,6 +23,10 @@ SAMPLE_TEXTS = 3000
 #: An n-gram belongs to a language if this share of its sampled texts have it, and two at least.
 LEAST_SHARE = 0.002
 GRAM = 4
+#: A text with fewer n-grams is too short to contradict its label.
+LEAST_GRAMS = 20
+#: Text bytes judged at a time.
+SLICE = 1 << 19
 SLOTS = 1 << 21
 PROBES = 3
 UNDETERMINED = "und"
@@ -90,18 +94,23 @@ class LanguageModel:
         return np.clip((shares - self.mistakes) / np.maximum(1 - self.mistakes, 1e-9), 0, 1)
 
 
+def sampled(labelled: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, dict[str, int]]:
+    """``text, lang`` of SAMPLE_TEXTS rows of each language at most, and how many rows each language has."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    space = 1 << 30
+    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(space * min(1.0, SAMPLE_TEXTS / n)))])
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(space)) < limits[F.col("lang")]) if counts else rows, counts
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learns from the rows that have both a text and a language, SAMPLE_TEXTS of each at most.
 
     Without any such row the model finds every text UNDETERMINED.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sample, counts = sampled(labelled, text_col, lang_col)
     if not counts:
         return LanguageModel.of({UNDETERMINED: np.array([], np.uint64)})
-    space = 1 << 30
-    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(space * min(1.0, SAMPLE_TEXTS / n)))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(space)) < limits[F.col("lang")])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,3 +153,52 @@ def identify(text: Column, df: DataFrame, model: LanguageModel) -> Column:
 
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(has_letter(text), predicted(text)).otherwise(none)
+
+
+def typical_shares(model: LanguageModel, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> np.ndarray:
+    """By language, the median share of n-grams that its labelled texts have in common with it."""
+    sample, counts = sampled(labelled, text_col, lang_col)
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {lang: i for i, lang in enumerate(shared.value.languages)}
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                langs = part.column("lang")
+                at = [place[lang] for lang in langs.to_pylist()]
+                yield pa.record_batch([langs, shared.value.rates(part.column("text"))[np.arange(len(at)), at]], ["lang", "share"])
+
+    found = sample.mapInArrow(own, "lang string, share double").groupBy("lang").agg(F.percentile_approx("share", 0.5).alias("share"))
+    medians = {r["lang"]: r["share"] for r in found.collect()} if counts else {}
+    return np.array([medians.get(lang, 0.0) for lang in model.languages])
+
+
+def settled(text: Column, lang: Column, df: DataFrame, model: LanguageModel, typical: np.ndarray) -> Column:
+    """The language that each text of ``df`` is in: its label, unless the text clearly contradicts it.
+
+    A text is in no known language, and gets null, if it has no letter or has less than half of the
+    n-grams in common with any language that texts of this language typically have. A label gives way if
+    the text has less than 0.8 times the typical share for it, and 0.9 times that for another language.
+    A short text keeps its label. A missing label is replaced by the nearest language.
+    """
+    shared = df.sparkSession.sparkContext.broadcast((model, typical))
+
+    @F.arrow_udf("string")
+    def judged(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        model, typical = shared.value
+        chosen = []
+        for part in slices(pa.record_batch([texts, labels], ["text", "lang"]), "text", SLICE):
+            rates, long = model.rates(part.column("text")), np.diff(grams(part.column("text"))[1]) >= LEAST_GRAMS
+            for label, rate, enough in zip(part.column("lang").to_pylist(), rates, long, strict=True):
+                best = int(rate.argmax())
+                own = model.languages.index(label) if label in model.languages else None
+                if enough and rate[best] < typical[best] / 2:
+                    chosen.append(None)
+                elif label is None or own is not None and enough and rate[own] < 0.8 * typical[own] and rate[best] >= 0.9 * typical[best]:
+                    chosen.append(model.languages[best])
+                else:
+                    chosen.append(label)
+        return pa.array(chosen, pa.string())
+
+    # Marked as not deterministic, or Spark would run it again for every later use of the column.
+    return F.when(has_letter(text), judged.asNondeterministic()(text, lang.cast("string")))
