@@ -34,8 +34,8 @@ RECALL = 0.999
 SKETCH = 64
 #: Parts of more than PART sets are split again, up to DEPTH splits in all.
 PART, DEPTH = 100, 10
-#: Where a token is common to this share of a part on average, splits hardly shrink it. One bit of each of BITS tokens tells.
-ALIKE, BITS = 0.85, 16
+#: Where a token is common to this share of a part on average, a split leaves most of it together. One bit of each of BITS tokens tells.
+ALIKE, BITS = 0.7, 16
 #: Larger parts are compared in pairs of blocks of about so many sets.
 PART_BLOCK = 8192
 #: Sets compared at once in the full check, from each of two blocks.
