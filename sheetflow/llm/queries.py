@@ -149,7 +149,6 @@ def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document; a quarter of them, chosen by id, is held out of learning."""
     docs = documents(spark, sf_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.fit(docs.where(~F.col("held_out")), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

@@ -29,7 +29,7 @@ def test_short_runs_of_words(spark):
             words.insert(at[1] + 3, "plim")
         rows.append((i, " ".join(words), int(i % 3 == 0), "xx"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    model = toxicity.fit(docs.where("doc_id < 1200"))
+    model = toxicity.fit(docs.where("doc_id < 1200"), docs)
     found = docs.where("doc_id >= 1200").select("toxic", toxicity.toxicity(F.col("text"), docs, model).alias("score")).collect()
     assert sum((r.score >= toxicity.THRESHOLD) == r.toxic for r in found) > 0.9 * len(found)
 
@@ -45,7 +45,7 @@ def test_blocks_of_texts_do_not_touch():
 def test_odd_rows(odd_docs):
     labelled = odd_docs.withColumn("toxic", (F.col("doc_id") == 6).cast("int"))
     for rows in (labelled, labelled.limit(0)):
-        model = toxicity.fit(rows)
+        model = toxicity.fit(odd_docs, rows)
         found = odd_docs.select("doc_id", toxicity.toxicity(F.col("text"), odd_docs, model).alias("score")).collect()
         assert len(found) == 10 and all(0 <= r.score <= 1 for r in found)
         assert len({r.score for r in found if r.doc_id in (3, 4, 5)}) == 1
