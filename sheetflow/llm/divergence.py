@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from sheetflow.llm.hashing import BASE, Words, mixed, slices
 from sheetflow.llm.language import FOLDED
+from sheetflow.llm.marks import marked, marks
 from sheetflow.llm.work import written
 
 #: Documents of its language that a term must be in.
 LEAST_DOCUMENTS = 3
 #: Bytes of the prefixes that are counted before whole terms are.
 LEVELS = (5, 9)
-#: Bits that remember the kept prefixes of a level. If two prefixes share a bit, some that could go stay;
-#: the last count, of whole terms, is exact.
-BITS = 1 << 26
 #: Terms reported for each language and source.
 MOST_TERMS = 200
 #: Text bytes that are taken apart at a time, and numbers in a block of terms by sources.
@@ -53,8 +51,7 @@ class Terms(Words):
         """Places of the terms that begin with a kept prefix of ``size`` bytes."""
         if kept is None:
             return np.arange(len(self.starts))
-        at = self.prefixes(size) % np.uint64(BITS)
-        return np.flatnonzero(kept[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1))
+        return np.flatnonzero(marked(kept, self.prefixes(size)))
 
     def strings(self, places: np.ndarray) -> pa.Array:
         sizes = self.ends[places] - self.starts[places]
@@ -73,9 +70,9 @@ def equal_runs(first: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def kept_prefixes(rows: DataFrame, size: int, before: int, kept: np.ndarray | None, least: int) -> np.ndarray:
-    """A bit for each prefix of ``size`` bytes that enough documents of a language have.
+    """Marks the prefixes of ``size`` bytes that enough documents of a language have.
 
-    Only terms whose shorter prefix, of ``before`` bytes, was kept are looked at.
+    If two prefixes share a mark, some that could go stay; the last count, of whole terms, is exact. Only terms whose shorter prefix, of ``before`` bytes, was kept are looked at.
     """
     known = rows.sparkSession.sparkContext.broadcast(kept)
 
@@ -90,12 +87,7 @@ def kept_prefixes(rows: DataFrame, size: int, before: int, kept: np.ndarray | No
                 yield pa.record_batch([found.astype(np.int64), n], ["prefix", "n"])
 
     counts = rows.select("text", "lang_key").mapInArrow(counted, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
-    at = F.pmod("prefix", F.lit(BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
-    words = counts.where(F.col("n") >= least).groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(BITS >> 6, np.uint64)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint64)
-    return table
+    return marks(counts.where(F.col("n") >= least), "prefix")
 
 
 def kept_terms(rows: DataFrame, least: int = LEAST_DOCUMENTS, levels: tuple[int, ...] = LEVELS) -> DataFrame:

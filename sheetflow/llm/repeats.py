@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetflow.llm.hashing import BASE, INVERSE, Words, mixed, slices
+from sheetflow.llm.marks import marked, marks
 from sheetflow.llm.secrets import replaced
+from sheetflow.llm.work import written
 
 #: Words that a run has at least.
 RUN_WORDS = 25
@@ -70,16 +72,21 @@ def sentence_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return text[first], hashes, chars[words.starts[first]] - offset, chars[words.ends[final - 1]] - offset
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Of each text the hashes of its runs, once each; or with ``known`` hashes, the runs that may have one or repeat another."""
     for batch in batches:
         for part in slices(batch, "text"):
             text, hashes, start, end = sentence_runs(part.column("text"))
             # Runs come in the order of their places, so all but the first of equal ones repeat it.
             again = np.ones(len(text), bool)
             again[np.unique(mixed(hashes.view(np.uint64) + text.astype(np.uint64) * BASE), return_index=True)[1]] = False
-            ids = part.column("doc_id").take(pa.array(text))
+            if known is None:
+                yield pa.record_batch([hashes[~again]], ["hash"])
+                continue
+            kept = np.flatnonzero(again | marked(known, hashes.view(np.uint64)))
+            ids = part.column("doc_id").take(pa.array(text[kept]))
             yield pa.record_batch(
-                [ids, pa.array(hashes), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(again)],
+                [ids, hashes[kept], pa.array(start[kept], pa.int32()), pa.array(end[kept], pa.int32()), pa.array(again[kept])],
                 ["doc_id", "hash", "start", "end", "again"])
 
 
@@ -92,18 +99,30 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text that repeats others altogether becomes empty.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    spans = texts.mapInArrow(_spans, SPANS)
-    # Only a hash and the smallest and largest id travel from each task, however often a passage occurs.
-    known = spans.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    removed = spans.join(known.drop("last"), "hash", "left").where("again or first < doc_id")
-    removed = removed.select("doc_id", "start", "end", F.coalesce("first", "doc_id").alias("first"))
+    # Most runs occur once. Only a hash and its count travel to find the others, whose places are looked up then.
+    counts = texts.select("text").mapInArrow(lambda b: _runs(b, None), "hash long").groupBy("hash").agg(F.count("*").alias("n"))
+    shared = docs.sparkSession.sparkContext.broadcast(marks(counts.where("n > 1"), "hash"))
+    spans = written(texts.mapInArrow(lambda b: _runs(b, shared.value), SPANS), "repeated_runs")
+    first = spans.groupBy("hash").agg(F.min("doc_id").alias("first"))
+    removed = spans.join(first, "hash").where("again or first < doc_id")
+    removed = removed.select("doc_id", "start", "end", "first")
     by_doc = removed.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"), F.sort_array(F.collect_set("first")).alias("first_in"))
-    by_doc = by_doc.select(F.struct("*").alias("_found"))
-    joined = docs.join(by_doc, docs[id_col].cast("long") == F.col("_found.doc_id"), "left")
-    none = F.array()
+    by_doc = written(by_doc.select(F.struct("*").alias("_found")), "repeats_by_document")
+
+    # Texts that lose nothing stay where they are; only the others are brought together with their passages.
+    losing = docs.sparkSession.sparkContext.broadcast(marks(by_doc.select("_found.doc_id"), "doc_id"))
+
+    @F.arrow_udf("boolean")
+    def loses(ids: pa.Array) -> pa.Array:
+        return pa.array(marked(losing.value, ids.fill_null(0).to_numpy().view(np.uint64)))
+
+    own = docs[id_col].cast("long")
+    none = [F.array().cast("array<struct<start: int, end: int>>"), F.array().cast("array<bigint>")]
+    may_lose = loses(own)
+    joined = docs.where(may_lose).join(by_doc, own == F.col("_found.doc_id"), "left")
     cut = F.when(F.col("_found").isNotNull(), replaced(docs[text_col], F.col("_found.removed"), "")).otherwise(docs[text_col])
-    return joined.select(
+    changed = joined.select(
         *(cut.alias(c) if c == text_col else docs[c] for c in docs.columns),
-        F.coalesce("_found.removed", none.cast("array<struct<start: int, end: int>>")).alias("_removed"),
-        F.coalesce("_found.first_in", none.cast("array<bigint>")).alias("_first_in"))
+        F.coalesce("_found.removed", none[0]).alias("_removed"), F.coalesce("_found.first_in", none[1]).alias("_first_in"))
+    return docs.where(~may_lose).select("*", none[0].alias("_removed"), none[1].alias("_first_in")).unionAll(changed)
