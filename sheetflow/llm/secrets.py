@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,14 +22,19 @@ PATTERNS = {
 }
 #: By character class: its characters, what a candidate must hold, and the least entropy of a window in bits.
 CLASSES = {
-    "random16": ("0123456789abcdefABCDEF", r"(?=.*[0-9])(?=.*[a-fA-F])", 3.0),
+    "random16": ("0123456789abcdefABCDEF-", r"^(?=[^0-9]*[0-9])(?=[^a-fA-F]*[a-fA-F])", 3.0),
     "random64": ("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-",
-                 r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
+                 r"^(?=[^0-9]*[0-9])(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])", 3.8),
+    # Words and numbers joined without a blank hold fewer digits, or more of them in a row.
+    "random36": ("0123456789abcdefghijklmnopqrstuvwxyz", r"^(?=(?:[^0-9]*[0-9]+[^0-9]){3})", 3.6),
+    "random32": ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"^(?=(?:[^0-9]*[0-9]+[^0-9]){2})", 3.6),
 }
 KINDS = [*PATTERNS, *CLASSES]
 WINDOW = 20
-#: Strings that look random but are no secrets: alphabets, counters, placeholders, heads of image and font files.
-ALLOWED = r"0123456789|(?i:abcdefgh|qwerty|deadbeef|example|xxxxxx)|^iVBORw0KGgo|^R0lGOD|^/9j/|^d09GR"
+#: Texts that look random but are no secrets, in any case of letters: alphabets, counters and placeholders.
+ALLOWED = ("0123456789", "abcdefgh", "qwerty", "deadbeef", "example", "xxxxxx")
+#: Heads of image and font files written as text.
+FILES = r"^(?:iVBORw0KGgo|R0lGOD|/9j/|d09GR)"
 SPAN = "struct<start: int, kind: int, end: int, text: string>"
 REMOVED = "[removed]"
 
@@ -68,7 +74,7 @@ def _term(count: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)]), count + 1)
 
 
-def _random_part(span: Column, characters: str, least_bits: float) -> Column:
+def _random_part(text: Column, characters: str, least_bits: float) -> Column:
     """``struct<first, last>``: where the first high window of a candidate begins and the last one ends.
 
     The entropy of a window is log2(WINDOW) less the mean of log2(count) over its characters.
@@ -87,7 +93,7 @@ def _random_part(span: Column, characters: str, least_bits: float) -> Column:
             F.when(high & (state["first"] < 0), at - WINDOW).otherwise(state["first"]).alias("first"),
             F.when(high, at).otherwise(state["last"]).alias("last"))
 
-    codes = F.filter(F.transform(F.split(span["text"], ""), lambda c: F.instr(F.lit(characters), c)), lambda code: code > 0)
+    codes = F.filter(F.transform(F.split(text, ""), lambda c: F.instr(F.lit(characters), c)), lambda code: code > 0)
     begin = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.array_repeat(F.lit(0), len(characters)).alias("counts"),
                      F.lit(-1).alias("first"), F.lit(-1).alias("last"))
     moves = lambda all_: F.arrays_zip(all_.alias("into"), F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), all_), 1, F.size(all_)).alias("out"))
@@ -95,16 +101,20 @@ def _random_part(span: Column, characters: str, least_bits: float) -> Column:
 
 
 def entropy_spans(text: Column, kind: str) -> Column:
-    """Spans of the random-looking parts of long strings of one character class, but for ALLOWED ones."""
+    """Spans of the random-looking parts of long strings of one character class.
+
+    What is ALLOWED counts as a row of zeros, so it hides itself, but no key beside it.
+    """
     characters, needs, least_bits = CLASSES[kind]
     pattern = f"[{characters.replace('-', '')}{'-' * ('-' in characters)}]{{{WINDOW},}}"
-    long = F.filter(_matches(text, pattern, kind), lambda s: F.rlike(s["text"], F.lit(needs)) & ~F.rlike(s["text"], F.lit(ALLOWED)))
+    long = F.filter(_matches(text, pattern, kind), lambda s: F.rlike(s["text"], F.lit(needs)) & ~F.rlike(s["text"], F.lit(FILES)))
+    masked = lambda text: reduce(lambda t, word: F.regexp_replace(t, f"(?i){word}", "0" * len(word)), ALLOWED, text)
 
     def narrowed(span: Column) -> Column:
         part = lambda p: F.struct(
             (span["start"] + p["first"]).alias("start"), span["kind"].alias("kind"), (span["start"] + p["last"]).alias("end"),
             F.when(p["first"] >= 0, F.substr(span["text"], p["first"] + 1, p["last"] - p["first"])).alias("text"))
-        return _let(_random_part(span, characters, least_bits), part)
+        return _let(_random_part(masked(span["text"]), characters, least_bits), part)
 
     return F.filter(F.transform(long, narrowed), lambda span: span["text"].isNotNull())
 
