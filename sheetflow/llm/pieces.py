@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 #: Parts up to this length are remembered between texts, and so many of them at most.
 REMEMBERED_CHARS = 40
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 800_000
 
 
 class PieceEncoder(dict):
@@ -50,7 +50,8 @@ class PieceEncoder(dict):
         for piece in self.ids:  # with each piece, what has been learnt about pieces before it
             self.endings.add_word(piece, (len(piece), piece, {}))
         self.endings.make_automaton()
-        self.unknown = re.compile(f"[^{re.escape(''.join(p for p in self.ids if len(p) == 1))}]")
+        # Merges never cross a place between two characters that no piece has side by side.
+        self.neighbours = {pair for piece in self.ids for pair in itertools.pairwise(piece)}
         separable = not any(BLANK in p.lstrip(BLANK) or "\n" in p for p in self.ids)
         self.parts = re.compile(f"{BLANK}++[^{BLANK}\n]*+|[^{BLANK}\n]++|\n" if separable else "(?s).+")
 
@@ -90,20 +91,22 @@ class PieceEncoder(dict):
         return ids[::-1]
 
     def __missing__(self, part: str) -> bytes:
-        ids, at = [], 0
-        for other in self.unknown.finditer(part):  # written as bytes, which nothing merges with
-            ids += self.encode_part(part[at : other.start()])
-            ids += [self.byte_ids[b] for b in other[0].encode()]
-            at = other.end()
-        packed = array("i", ids + self.encode_part(part[at:])).tobytes()
+        cuts = [i for i, pair in enumerate(itertools.pairwise(part), 1) if pair not in self.neighbours]
+        if cuts:
+            packed = b"".join([self[part[a:b]] for a, b in itertools.pairwise([0, *cuts, len(part)])])
+        elif len(part) == 1 and part not in self.ids:  # written as bytes, which nothing merges with
+            packed = array("i", [self.byte_ids[b] for b in part.encode()]).tobytes()
+        else:
+            packed = array("i", self.encode_part(part)).tobytes()
         if len(part) <= REMEMBERED_CHARS:
             self[part] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, packed as 32-bit integers."""
-        if len(self) > REMEMBERED_PARTS:  # so that memory stays bounded
-            self.clear()
+        if len(self) > REMEMBERED_PARTS:  # the older half goes, so that memory stays bounded
+            for part in list(itertools.islice(self, REMEMBERED_PARTS // 2)):
+                del self[part]
         return b"".join(map(self.__getitem__, self.parts.findall(self.library.normalize(text))))
 
 
