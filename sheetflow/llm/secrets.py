@@ -32,7 +32,7 @@ CLASSES = {
 KINDS = [*PATTERNS, *CLASSES]
 WINDOW = 20
 #: Texts that look random but are no secrets, in any case of letters: alphabets, counters and placeholders.
-ALLOWED = ("0123456789", "abcdefgh", "qwerty", "deadbeef", "example", "xxxxxx")
+ALLOWED = ("0123456789", "abcdef", "qwerty", "deadbeef", "example", "xxxxxx")
 #: Heads of image and font files written as text.
 FILES = r"^(?:iVBORw0KGgo|R0lGOD|/9j/|d09GR)"
 SPAN = "struct<start: int, kind: int, end: int, text: string>"
