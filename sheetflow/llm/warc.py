@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 #: Shorter payloads are stored each time, since a reference would save nothing.
 LEAST_REVISIT_BYTES = 100
-#: Records in a file at most, so that one task can hold a file.
-RECORDS_PER_FILE = 5000
+#: A task begins a new file once one has so many bytes, so that readers can hold a file.
+FILE_BYTES = 32 << 20
+#: Bytes of records that a task hands on at a time.
+BATCH_BYTES = 8 << 20
 #: Compressed bytes fed to the decompressor at a time.
 FEED = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -70,18 +72,32 @@ def record(record_id, url, payload: bytes, digest: str, refers_to, date: str) ->
 
 
 def write_archives(records: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Writes records as ``with_revisits`` gives them to a new folder of archive files."""
+    """Writes records as ``with_revisits`` gives them to a new folder of archive files.
+
+    Files lie in a folder for each ``volume``: the first FILE_BYTES of every task, the next, and so on. Only
+    the last record of a file may go beyond them.
+    """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handed_on = lambda rows: pa.Table.from_pylist(rows, schema).combine_chunks().to_batches()
+        volume, size = 0, 0
         for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                made = (record(*row, date) for row in zip(*(part.column(c).to_pylist() for c in order), strict=True))
-                yield pa.record_batch([pa.array([m.removesuffix(b"\0") for m in made], pa.binary())], ["member"])
+            made, held = [], 0
+            for row in zip(*(batch.column(c) for c in order), strict=True):
+                member = record(*(cell.as_py() for cell in row), date).removesuffix(b"\0")
+                made.append({"volume": volume, "member": member})
+                held, size = held + len(member), size + len(member) + 1
+                if size >= FILE_BYTES:
+                    volume, size = volume + 1, 0
+                if held >= BATCH_BYTES:
+                    yield from handed_on(made)
+                    made, held = [], 0
+            yield from handed_on(made)
 
     order = ["record_id", "url", "payload", "payload_digest", "refers_to"]
-    packed = records.select(order).mapInArrow(members, "member binary")
-    writer = packed.select(F.col("member").cast("string")).write.option("lineSep", "\0")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    schema = pa.schema([("volume", pa.int32()), ("member", pa.binary())])
+    packed = records.select(order).mapInArrow(members, "volume int, member binary")
+    packed.select("volume", F.col("member").cast("string")).write.option("lineSep", "\0").partitionBy("volume").text(path)
 
 
 def _members(data: bytes) -> Iterator[tuple[bytes, str | None]]:
@@ -154,7 +170,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 for unpacked, problem in _members(content.as_py()):
                     held.append(parse(unpacked, problem))
                     size += len(unpacked)
-                    if size > 8 << 20:
+                    if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(held, READ_SCHEMA)
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, READ_SCHEMA)

@@ -26,7 +26,7 @@ def test_archives_round_trip(spark, work):
 def test_files_are_plain_gzip_and_damage_stays_local(spark, work):
     small = pages(spark).where("page_id in (2, 3, 4)").coalesce(1)
     warc.write_archives(warc.with_revisits(small).coalesce(1), f"{work}/w")
-    (path,) = [p for p in HadoopFS(spark, work).glob(f"{work}/w/part-*")]
+    (path,) = [p for p in HadoopFS(spark, work).glob(f"{work}/w/*/part-*")]
     data = open(path.removeprefix("file:"), "rb").read()
     assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 3
     at = data.find(b"\x1f\x8b\x08", 10)
@@ -37,3 +37,14 @@ def test_files_are_plain_gzip_and_damage_stays_local(spark, work):
 def test_no_pages(spark, work):
     warc.write_archives(warc.with_revisits(pages(spark).limit(0)), f"{work}/w")
     assert warc.read_archives(spark, f"{work}/w").count() == 0
+
+
+def test_files_are_bounded_by_bytes(spark, work):
+    """Pages of 3 MB that do not compress well, made up for the test."""
+    noise = "concat_ws('', transform(sequence(1, 50000), i -> sha2(concat(id, ' ', i), 256)))"
+    pages = spark.range(0, 22, 1, 1).selectExpr("id AS page_id", "'http://a' AS url", f"{noise} AS html")
+    warc.write_archives(warc.with_revisits(pages).coalesce(1), f"{work}/w")
+    sizes = [f.length for f in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{work}/w").select("length").collect()]
+    assert len(sizes) > 1 and max(sizes) < warc.FILE_BYTES + (3 << 20)
+    found = warc.read_archives(spark, f"{work}/w")
+    assert found.where("problem is null and sha2(payload, 256) = payload_digest").count() == 22
