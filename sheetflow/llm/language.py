@@ -16,17 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetflow.llm.hashing import mixed, slices, text_bytes
+from sheetflow.llm.hashing import distinct, mixed, slices, text_bytes
 
-#: The model learns from about this many texts of each language at most; they are picked by hash.
-SAMPLE_TEXTS = 3000
-#: An n-gram belongs to a language if this share of its sampled texts have it, and two at least.
+#: An n-gram belongs to a language if this share of its texts have it, and two at least.
 LEAST_SHARE = 0.002
 GRAM = 4
 #: A text with fewer n-grams is too short to contradict its label.
 LEAST_GRAMS = 20
 #: Text bytes judged at a time.
 SLICE = 1 << 19
+#: Counted n-grams that a task holds before it passes them on.
+HELD_GRAMS = 1 << 20
 SLOTS = 1 << 21
 PROBES = 3
 UNDETERMINED = "und"
@@ -94,40 +94,59 @@ class LanguageModel:
         return np.clip((shares - self.mistakes) / np.maximum(1 - self.mistakes, 1e-9), 0, 1)
 
 
-def sampled(labelled: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, dict[str, int]]:
-    """``text, lang`` of SAMPLE_TEXTS rows of each language at most, and how many rows each language has."""
+def named(labelled: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, dict[str, int]]:
+    """``text, lang`` of all rows that have both, and how many rows each language has."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    space = 1 << 30
-    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(space * min(1.0, SAMPLE_TEXTS / n)))])
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(space)) < limits[F.col("lang")]) if counts else rows, counts
+    return rows, {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, in order, with the sum of its counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learns from the rows that have both a text and a language, SAMPLE_TEXTS of each at most.
+    """Learns from all rows that have both a text and a language.
 
     Without any such row the model finds every text UNDETERMINED.
     """
-    sample, counts = sampled(labelled, text_col, lang_col)
+    rows, counts = named(labelled, text_col, lang_col)
     if not counts:
         return LanguageModel.of({UNDETERMINED: np.array([], np.uint64)})
+    names = sorted(counts, key=lambda x: (-counts[x], x))  # common ones first
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {lang: i for i, lang in enumerate(names)}
+        held, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), []
+
+        def record(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([(keys >> np.uint64(32)).astype(np.int32), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), n], ["at", "gram", "n"])
+
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 keys, bounds = grams(part.column("text"))
-                langs = np.array(part.column("lang").to_pylist(), object)
-                for lang in set(langs):
-                    each = [np.unique(keys[bounds[i] : bounds[i + 1]]) for i in np.flatnonzero(langs == lang)]
-                    gram, n = np.unique(np.concatenate(each), return_counts=True)
-                    yield pa.record_batch([pa.array([lang] * len(gram), pa.string()), gram.astype(np.int64), n], ["lang", "gram", "n"])
-
-    by_gram = sample.mapInArrow(found, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    least = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max(2, int(LEAST_SHARE * min(n, SAMPLE_TEXTS))))])
-    table = by_gram.where(F.col("n") >= least[F.col("lang")]).groupBy("lang").agg(F.collect_list("gram").alias("grams")).toArrow()
-    known = {lang: np.array([], np.uint64) for lang in sorted(counts, key=lambda x: (-counts[x], x))}  # common ones first
-    for lang, values in zip(table["lang"].to_pylist(), table["grams"], strict=True):
-        known[lang] = values.values.to_numpy().astype(np.uint64)
+                text = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(bounds))
+                pairs = distinct(text << np.uint64(32) | keys)  # an n-gram counts once for each text
+                langs = np.array([place[lang] for lang in part.column("lang").to_pylist()], np.uint64)
+                keys = langs[pairs >> np.uint64(32)] << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF)
+                waiting.append(np.unique(keys, return_counts=True))
+                if sum(len(k) for k, _ in waiting) > HELD_GRAMS:
+                    held = summed(*map(np.concatenate, zip(held, *waiting, strict=True)))
+                    waiting = []
+                    if len(held[0]) > HELD_GRAMS:
+                        yield record(*held)
+                        held = held[0][:0], held[1][:0]
+        yield record(*summed(*map(np.concatenate, zip(held, *waiting, strict=True))))
+
+    by_gram = rows.mapInArrow(found, "at int, gram long, n long").groupBy("at", "gram").agg(F.sum("n").alias("n"))
+    least = F.array(*[F.lit(max(2, int(LEAST_SHARE * counts[lang]))) for lang in names])
+    table = by_gram.where(F.col("n") >= least[F.col("at")]).groupBy("at").agg(F.collect_list("gram").alias("grams")).toArrow()
+    known = {lang: np.array([], np.uint64) for lang in names}
+    for at, values in zip(table["at"].to_pylist(), table["grams"], strict=True):
+        known[names[at]] = values.values.to_numpy().astype(np.uint64)
     return LanguageModel.of(known)
 
 
@@ -156,8 +175,8 @@ def identify(text: Column, df: DataFrame, model: LanguageModel) -> Column:
 
 
 def typical_shares(model: LanguageModel, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> np.ndarray:
-    """By language, the median share of n-grams that its labelled texts have in common with it."""
-    sample, counts = sampled(labelled, text_col, lang_col)
+    """By language, the median share of n-grams that its labelled texts, all of them, have in common with it."""
+    rows, counts = named(labelled, text_col, lang_col)
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +187,7 @@ def typical_shares(model: LanguageModel, labelled: DataFrame, text_col: str = "t
                 at = [place[lang] for lang in langs.to_pylist()]
                 yield pa.record_batch([langs, shared.value.rates(part.column("text"))[np.arange(len(at)), at]], ["lang", "share"])
 
-    found = sample.mapInArrow(own, "lang string, share double").groupBy("lang").agg(F.percentile_approx("share", 0.5).alias("share"))
+    found = rows.mapInArrow(own, "lang string, share double").groupBy("lang").agg(F.percentile_approx("share", 0.5).alias("share"))
     medians = {r["lang"]: r["share"] for r in found.collect()} if counts else {}
     return np.array([medians.get(lang, 0.0) for lang in model.languages])
 
