@@ -34,6 +34,20 @@ def test_short_runs_of_words(spark):
     assert sum((r.score >= toxicity.THRESHOLD) == r.toxic for r in found) > 0.9 * len(found)
 
 
+def test_long_texts_are_learnt(spark):
+    """All toxic texts are long ones; the words are made up for the test."""
+    rows = [(i, " ".join(["vork" if i % 2 else "lim", *(f"word{(i * k) % 97}" for k in range(3000 if i % 2 else 30))]), i % 2, "xx") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    model = toxicity.fit(docs, docs)
+    found = docs.select("toxic", toxicity.toxicity(F.col("text"), docs, model).alias("score")).collect()
+    assert all((r.score >= toxicity.THRESHOLD) == r.toxic for r in found)
+
+
+def test_best_cut():
+    """Of strengths 3, 2, 1 and 0, the first two are mostly toxic."""
+    assert toxicity.best_cut(np.array([0.0, 3, 1, 2]), np.array([50, 10, 50, 10]), np.array([1, 9, 2, 8])) == 1.5
+
+
 def test_blocks_of_texts_do_not_touch():
     texts = ["one two three", "", None, "three one", "two"]
     codes, bounds = toxicity.word_codes(pa.array(texts, pa.string()))
