@@ -40,12 +40,13 @@ def stage_missing(spark: SparkSession, landing: str, staging: str) -> DataFrame:
     """
     root = HadoopFS(spark, landing).qualified(landing).rstrip("/") + "/"
     within = F.substr("path", F.lit(len(root) + 1))
-    listed = list_workbooks(spark, landing).select("path", within.alias("source_path"))
+    empty = HadoopFS(spark, landing).empty_files(landing, ".xlsx")
+    listed = list_workbooks(spark, landing, empty=empty).select("path", within.alias("source_path"))
     missing = listed.join(staged_files(spark, staging).select("source_path"), "source_path", "left_anti")
     # The driver lists the folder for Spark's file source anyway, so it can hold these paths too.
     paths = [r["path"] for r in missing.select("path").collect()]
     decoded_at = new_work_dir(spark, "landed_workbooks")
-    found = decode_workbooks(list_workbooks(spark, landing, paths=paths), expected=EXPORT_HEADERS)
+    found = decode_workbooks(list_workbooks(spark, landing, paths=paths, empty=empty), expected=EXPORT_HEADERS)
     found.withColumn("source_path", within).write.parquet(decoded_at)
     decoded = spark.read.parquet(decoded_at)
 
@@ -62,9 +63,13 @@ def stage_missing(spark: SparkSession, landing: str, staging: str) -> DataFrame:
 def staged_exports(spark: SparkSession, staging: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """All staged files of each kind as one text table, and the files left out, with ``reason``.
 
-    A file whose first record is not exactly its export's header is left out.
+    A file whose first record is not exactly its export's header is left out. The files are opened and
+    parsed once: their records are written to a table that all later steps read.
     """
-    records = csv_records(staged_files(spark, staging))
+    parsed = csv_records(staged_files(spark, staging))
+    parsed_at = new_work_dir(spark, "staged_records")
+    parsed.write.partitionBy("export_kind").parquet(parsed_at)
+    records = spark.read.schema(parsed.schema).parquet(parsed_at)
     header = F.create_map(*[x for kind, names in EXPORT_HEADERS.items() for x in (F.lit(kind), F.array(*map(F.lit, names)))])
     first = records.where("row_number = 1")
     unusable = first.where(~F.coalesce(F.col("cells") == header[F.col("export_kind")], F.lit(False)))

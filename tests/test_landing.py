@@ -76,3 +76,12 @@ def test_differences_add_up(spark, data_root):
     known = [r for r in rows if r.workbook_rows is not None]
     assert len(rows) == 99 and sum(r.missing_rows > 0 for r in known) > 5
     assert all(r.workbook_rows - r.missing_rows == r.csv_rows - r.extra_rows for r in known)
+
+
+def test_staged_files_are_parsed_once(spark, work):
+    """The exports come from a table of parsed records, so they still read after a staged file changes."""
+    path = staged(work, "Geo_lookup", "a.xlsx")
+    put(path, b"country,region,currency\nDE,EMEA,EUR\n")
+    exports, unusable = landing.staged_exports(spark, f"{work}/staging")
+    put(path, b"country,region,currency\nFR,EMEA,EUR\nUS,NA,USD\n")
+    assert [tuple(r) for r in exports["geo_lookup"].collect()] == [("DE", "EMEA", "EUR")] and unusable.count() == 0
