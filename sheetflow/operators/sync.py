@@ -114,8 +114,11 @@ def sync(
         raise ValueError(f"source has a NULL in key {keys}; nothing was applied")
     declared_source = source.select(*declared)
     resolved = declared_source if source_unique else resolve_source(declared_source, keys)
-    kept = delete_stale(target, resolved, keys)
-    new_table = upsert(kept, resolved, keys, declared)
+    # The rows that stay have a source row each, which brings all declared columns, so the target only
+    # adds its other columns.
+    others = [c for c in target.columns if c not in keys and c not in declared]
+    joined = resolved.join(target.select(*keys, *others), keys, "left")
+    new_table = joined.select(*target.columns, *[c for c in declared if c not in target.columns])
     counts = {
         "deleted": stale_keys(target, resolved, keys).count(),
         "upserted": checked["rows"],

@@ -36,7 +36,8 @@ class ParquetTarget:
         return {n: _from_json(n, j) for n, j in note.get("definitions", {}).items()}
 
     def _empty(self, d: TableDefinition) -> DataFrame:
-        return self.spark.createDataFrame([], d.spark_schema())
+        # With the limit, Spark knows that there are no rows, and drops joins with them from its plans.
+        return self.spark.createDataFrame([], d.spark_schema()).limit(0)
 
     def create_tables(self, definitions: list[TableDefinition]) -> None:
         """Declare the missing tables, as one commit, before any of their rows are written.

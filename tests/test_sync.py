@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetflow.operators import sync as ops
+from sheetflow.operators.checks import ColumnDef, TableDefinition
 from sheetflow.plans import customer_sync as cs
 from sheetflow.sinks.dataset import DatasetStore
+from sheetflow.sinks.keyed import ParquetTarget
 from tests.oracle import assert_same
 
 
@@ -131,3 +133,15 @@ def test_delete_guard(spark, medium, work):
         cs.sync_customers_guarded(spark, medium, work, allowed=0.01)
     assert not DatasetStore(spark, work).has_table("customers")
     assert cs.sync_customers_guarded(spark, medium, work).count() > 0
+
+
+def test_first_sync_moves_no_rows(spark, work):
+    """All rows of a table that was just created come from the source as they are."""
+    definition = TableDefinition("orders", (ColumnDef("k", "bigint", False), ColumnDef("v", "string")), ("k",))
+    target = ParquetTarget(spark, work)
+    target.create_tables([definition])
+    source = spark.range(5).selectExpr("id AS k", "string(id) AS v")
+    new, counts = ops.sync(target.read("orders"), source, ["k"], ["k", "v"], source_unique=True)
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and counts == {"deleted": 0, "upserted": 5}
+    assert {tuple(r) for r in new.collect()} == {(i, str(i)) for i in range(5)}
