@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sheetflow.llm.hashing import Words, distinct, slices
 from sheetflow.llm.language import FOLDED, LanguageModel
 from sheetflow.llm.language import fit as fit_languages
+from sheetflow.llm.marks import marked, marks
 from sheetflow.llm.work import written
 
 #: About so many texts, and so many bytes of text at most, are taught to one copy of the network.
@@ -209,32 +210,45 @@ class Chunk:
                 yield cls(codes, np.concatenate([[0], np.cumsum(words)]), label.astype(float), language)
 
 
-def chunks(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> DataFrame:
-    """All labelled texts as word codes, with the language each is in; a row holds many texts, dealt by id."""
-    shared = docs.sparkSession.sparkContext.broadcast(languages)
+def dealt(docs: DataFrame, labels: DataFrame, languages: LanguageModel) -> DataFrame:
+    """All labelled texts as word codes, with the language each is in; a row holds many texts, dealt by id.
+
+    Texts are encoded where they are read, so only the codes of labelled ones move. A bit table of the
+    labelled ids keeps most other texts from being encoded; the rest goes when texts and labels meet.
+    """
+    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     number = max(1, round(labels.count() / CHUNK_TEXTS), -(-size // CHUNK_BYTES))
+    labels = labels.select(F.col("id").try_cast(docs.schema["id"].dataType).alias("id"), "label")
+    key = F.xxhash64("id")
+    shared = spark.sparkContext.broadcast((languages, marks(labels.select(key.alias("key")), "key")))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, labelled = shared.value
         for batch in batches:
+            batch = batch.filter(pa.array(marked(labelled, batch.column("key").to_numpy().view(np.uint64))))
             for part in slices(batch, "text", SLICE):
                 codes, bounds = word_codes(part.column("text"))
                 each = pa.array([codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
-                language = shared.value.rates(part.column("text")).argmax(1).astype(np.int32)
-                yield pa.record_batch([part.column("chunk"), part.column("id"), part.column("label"), pa.array(language), each],
-                                      ["chunk", "id", "label", "language", "codes"])
-
-    def together(texts: pa.Table) -> pa.Table:
+                language = languages.rates(part.column("text")).argmax(1).astype(np.int32)
+                yield pa.record_batch([part.column("chunk"), part.column("id"), pa.array(language), each], ["chunk", "id", "language", "codes"])
+
+    def together(texts: pa.Table, labels: pa.Table) -> pa.Table:
+        names = ["codes", "words", "label", "language"]
+        if not len(texts) or not len(labels):
+            return pa.table([pa.array([], pa.binary())] * len(names), names)
+        texts = texts.select(["id", "language", "codes"]).join(labels.select(["id", "label"]), "id", join_type="inner", use_threads=False)
         texts = texts.sort_by([("id", "ascending"), ("label", "ascending")])
         codes = texts["codes"].to_pylist()
         columns = [b"".join(codes), np.array([len(c) // 4 for c in codes], np.int64).tobytes(),
                    texts["label"].to_numpy().astype(np.int8).tobytes(), texts["language"].to_numpy().astype(np.int32).tobytes()]
-        return pa.table([pa.array([c], pa.binary()) for c in columns], ["codes", "words", "label", "language"])
+        return pa.table([pa.array([c] if len(texts) else [], pa.binary()) for c in columns], names)
 
-    chunk = F.pmod(F.xxhash64("id"), F.lit(number)).cast("int").alias("chunk")
-    rows = docs.join(labels, "id").where("text is not null").select(chunk, F.col("id").cast("string").alias("id"), "label", "text")
-    texts = rows.mapInArrow(encoded, "chunk int, id string, label int, language int, codes binary")
-    return written(texts.groupBy("chunk").applyInArrow(together, Chunk.SCHEMA), "labelled_texts")
+    chunk, name = F.pmod(key, F.lit(number)).cast("int").alias("chunk"), F.col("id").cast("string").alias("id")
+    texts = docs.where("id is not null and text is not null").select(chunk, key.alias("key"), name, "text")
+    texts = texts.mapInArrow(encoded, "chunk int, id string, language int, codes binary")
+    labels = labels.where("id is not null").select(chunk, name, "label")
+    return texts.groupBy("chunk").cogroup(labels.groupBy("chunk")).applyInArrow(together, Chunk.SCHEMA)
 
 
 def untrained(texts: DataFrame) -> Network | None:
@@ -325,8 +339,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     Rows without an id, text or label are left out. Without texts of both labels, every text scores 0.
     """
     languages = fit_languages(docs, text_col, lang_col)
-    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
-    texts = chunks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), marks, languages)
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
+    texts = written(dealt(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), known, languages), "labelled_texts")
     network = untrained(texts)
     if network is None:
         return ToxicityModel(None, languages, np.zeros(len(languages.languages)))

@@ -43,6 +43,20 @@ def test_long_texts_are_learnt(spark):
     assert all((r.score >= toxicity.THRESHOLD) == r.toxic for r in found)
 
 
+def test_only_labelled_texts_move(spark):
+    """Texts are encoded before any shuffle, and each meets all its labels; the rows are made up for the test."""
+    docs = spark.createDataFrame([(1, "one two"), (2, "three"), (3, None), (None, "four"), (5, "five"), (6, "")], "id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, 1), (6, 0), (7, 1)], "id int, label int")
+    languages = toxicity.fit_languages(docs.withColumn("lang", F.lit("xx")), "text", "lang")
+    texts = toxicity.dealt(docs, labels, languages)
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.index("Exchange") < plan.index("MapInArrow")
+    found = [(tuple(c.codes[a:b]), int(label)) for c in toxicity.Chunk.all_of([texts.toArrow().combine_chunks().to_batches()[0]])
+             for a, b, label in zip(c.bounds[:-1], c.bounds[1:], c.wanted, strict=True)]
+    one, three, none = (tuple(toxicity.word_codes(pa.array([t]))[0]) for t in ("one two", "three", ""))
+    assert sorted(found) == sorted([(one, 1), (three, 0), (three, 1), (none, 0)])
+
+
 def test_best_cut():
     """Of strengths 3, 2, 1 and 0, the first two are mostly toxic."""
     assert toxicity.best_cut(np.array([0.0, 3, 1, 2]), np.array([50, 10, 50, 10]), np.array([1, 9, 2, 8])) == 1.5
