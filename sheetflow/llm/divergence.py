@@ -8,6 +8,7 @@ that begin with a kept prefix are looked at with more bytes, until whole words r
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetflow.llm.hashing import BASE, Words, mixed, slices
+from sheetflow.llm.hashing import BASE, Words, distinct, mixed, slices
 from sheetflow.llm.language import FOLDED
 from sheetflow.llm.marks import marked, marks
 from sheetflow.llm.work import written
@@ -29,6 +30,8 @@ MOST_TERMS = 200
 #: Text bytes that are taken apart at a time, and numbers in a block of terms by sources.
 SLICE = 1 << 20
 BLOCK = 1 << 20
+#: Bits that number the texts of a slice. A slice of several texts has no more texts with terms than bytes.
+TEXT_BITS = np.uint64(20)
 
 
 class Terms(Words):
@@ -39,13 +42,22 @@ class Terms(Words):
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
         self.lang = langs.to_numpy().astype(np.uint64)[self.text]
 
-    def prefixes(self, size: int) -> np.ndarray:
-        """A hash for each term, shared by the terms of its language that begin with the same ``size`` bytes."""
-        total = self.lang
-        for k in range(size):
-            at = np.minimum(self.starts + k, len(self.data) - 1)
-            total = total * BASE + np.where(self.starts + k < self.ends, self.data[at], 0).astype(np.uint64)
-        return mixed(total)
+    def prefixes(self, size: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A hash of 64 - TEXT_BITS bits for each term, shared by the terms of its language that begin with the same ``size`` bytes."""
+        total, starts = self.lang[places], self.starts[places]
+        sizes = np.minimum(self.ends[places] - starts, size)
+        for k in range(0, size, 8):
+            # Eight bytes at a time; those behind the prefix are cut off.
+            bits = (8 * np.clip(sizes - k, 0, 8)).astype(np.uint64)
+            most = np.where(bits == 64, ~np.uint64(0), (np.uint64(1) << (bits & np.uint64(63))) - np.uint64(1))
+            total = mixed(total * BASE + (self.eights[np.minimum(starts + k, len(self.data))] & most))
+        return total >> TEXT_BITS
+
+    @cached_property
+    def eights(self) -> np.ndarray:
+        """The eight bytes from each place on, as one number."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
 
     def having(self, size: int, kept: np.ndarray | None) -> np.ndarray:
         """Places of the terms that begin with a kept prefix of ``size`` bytes."""
@@ -53,6 +65,14 @@ class Terms(Words):
             return np.arange(len(self.starts))
         return np.flatnonzero(marked(kept, self.prefixes(size)))
 
+    def texts_by_prefix(self, size: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The prefixes of the terms at ``places``, each once, and how many texts have them."""
+        number = np.cumsum(np.diff(self.first) > 0) - 1  # of texts with terms
+        pairs = distinct(self.prefixes(size, places) << TEXT_BITS | number[self.text[places]].astype(np.uint64))
+        each = pairs >> TEXT_BITS
+        begins = np.flatnonzero(changes(each))
+        return each[begins], np.diff(np.append(begins, len(each)))
+
     def strings(self, places: np.ndarray) -> pa.Array:
         sizes = self.ends[places] - self.starts[places]
         offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -61,12 +81,11 @@ class Terms(Words):
         return text.cast(pa.string())
 
 
-def equal_runs(first: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings equal pairs together, and where in it each run of them begins."""
-    order = np.lexsort((then, first))
-    new = np.ones(len(order), bool)
-    new[1:] = (first[order[1:]] != first[order[:-1]]) | (then[order[1:]] != then[order[:-1]])
-    return order, np.flatnonzero(new)
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before them; the first one does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
 
 
 def kept_prefixes(rows: DataFrame, size: int, before: int, kept: np.ndarray | None, least: int) -> np.ndarray:
@@ -80,10 +99,7 @@ def kept_prefixes(rows: DataFrame, size: int, before: int, kept: np.ndarray | No
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 terms = Terms(part.column("text"), part.column("lang_key"))
-                left = terms.having(before, known.value)
-                prefixes = terms.prefixes(size)[left]
-                order, begins = equal_runs(terms.text[left], prefixes)
-                found, n = np.unique(prefixes[order[begins]], return_counts=True)
+                found, n = terms.texts_by_prefix(size, terms.having(before, known.value))
                 yield pa.record_batch([found.astype(np.int64), n], ["prefix", "n"])
 
     counts = rows.select("text", "lang_key").mapInArrow(counted, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
@@ -101,22 +117,22 @@ def kept_terms(rows: DataFrame, least: int = LEAST_DOCUMENTS, levels: tuple[int,
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
+                # Texts of a source side by side, so that one sort by term also brings its sources together.
+                part = part.take(pa.array(np.argsort(part.column("group_key").to_numpy())))
                 terms = Terms(part.column("text"), part.column("lang_key"))
                 left = terms.having(size, known.value)
-                text, term = terms.text[left], terms.hashes[left]
-                order, begins = equal_runs(text, term)  # one run for each text and term
-                times, first = np.diff(np.append(begins, len(order))), order[begins]
-                group = part.column("group_key").to_numpy()[text[first]]
-                again, begins = equal_runs(group, term[first])  # one run for each source and term
-                n_docs = np.diff(np.append(begins, len(again)))
-                n = np.add.reduceat(times[again], begins) if len(begins) else begins
-                first = first[again[begins]]
-                at = pa.array(text[first])
-                yield pa.record_batch([part.column("lang").take(at), part.column("source").take(at), terms.strings(left[first]), n, n_docs],
-                                      ["lang", "source", "term", "n", "n_docs"])
-
-    by_source = rows.mapInArrow(counted, "lang string, source string, term string, n long, n_docs long")
-    by_source = by_source.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+                left = left[np.argsort(terms.hashes[left], kind="stable")]
+                term, text = terms.hashes[left], terms.text[left]
+                group = part.column("group_key").to_numpy()[text]
+                begins = np.flatnonzero(changes(term, group))
+                n = np.diff(np.append(begins, len(left)))
+                n_docs = np.add.reduceat(changes(term, text).astype(np.int64), begins) if len(begins) else begins
+                yield pa.record_batch([group[begins], terms.strings(left[begins]), n, n_docs], ["group_key", "term", "n", "n_docs"])
+
+    by_source = rows.select("text", "lang_key", "group_key").mapInArrow(counted, "group_key long, term string, n long, n_docs long")
+    by_source = by_source.groupBy("group_key", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # Names join the sums, so that only keys move with the terms.
+    by_source = by_source.join(F.broadcast(rows.select("group_key", "lang", "source").distinct()), "group_key")
     # A term's list is as long as its language has sources.
     by_term = by_source.groupBy("lang", "term").agg(
         F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.collect_list(F.struct("source", "n")).alias("sources"))

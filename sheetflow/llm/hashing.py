@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +67,16 @@ class Words:
         ends[edge[1:] - 1] |= inside[1:-1][edge[1:] - 1]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, self.rows)  # by text, and one more
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
         n = len(self.data)
         powers = np.cumprod(np.full(n, BASE, np.uint64)) if n else np.zeros(0, np.uint64)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
         back = np.ones(n + 1, np.uint64)
         np.cumprod(np.full(n, INVERSE, np.uint64), out=back[1:])
-        self.hashes = mixed((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        return mixed((sums[self.ends] - sums[self.starts]) * back[self.starts])
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words, and where each text's begin (and the last end).

@@ -51,6 +51,18 @@ def test_language_without_kept_terms(spark):
     assert {tuple(r) for r in divergence.audit(docs).collect()} == expected([tuple(r) for r in docs.collect()])
 
 
+def test_prefixes_are_counted_by_text():
+    """Each text counts once for a prefix, and prefixes of different languages are apart; the words are made up for the test."""
+    import pyarrow as pa
+
+    texts = ["abcdefghijk abcdefghixy abcdefgh", "", None, "ABCDEFGHI", "abcdefghi", "ab"]
+    terms = divergence.Terms(pa.array(texts), pa.array([1, 1, 1, 1, 2, 1]))
+    for size, want in ((5, [1, 1, 2]), (9, [1, 1, 1, 2])):
+        found, n = terms.texts_by_prefix(size, terms.having(0, None))
+        assert len(set(found)) == len(found) and sorted(n) == want
+    assert "hashes" not in vars(terms)  # whole terms are not looked at for prefixes
+
+
 def test_large_shares_are_exact():
     import numpy as np
 
