@@ -14,12 +14,18 @@ def _starred(edges: DataFrame, larger: bool) -> DataFrame:
     least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
     tied = both.join(least, "a")
     if larger:
-        moved = tied.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        moved = tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
+        return tied.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b")))
     return moved.where("a > b").distinct()
 
 
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether each node ``a`` is tied to one smaller node only, to which nothing smaller is tied."""
+    ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(pairs.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node ``a`` or ``b`` of an edge; the root is the smallest node it connects to.
 
@@ -27,12 +33,8 @@ def components(edges: DataFrame) -> DataFrame:
     for each. Rounds are written to the shared folder. Edges from a node to itself don't count.
     """
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    pairs, before = written(pairs, "edges"), None
-    while True:
-        now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
+    pairs = written(pairs, "edges")
+    while not _are_stars(pairs):
         pairs = written(_starred(_starred(pairs, larger=True), larger=False), "edges")
     roots = pairs.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

@@ -2,7 +2,7 @@
 
 Each document's set of n-grams is represented by SKETCH tokens, one for each of as many hash functions,
 so that two sets share a token with the probability of their Jaccard similarity. A run splits all sets
-by one or two of the tokens, sampled at random, splits the parts that are still large again, and
+by one or two of the tokens, sampled at random, splits the parts that are still large a few times more, and
 compares all pairs within a part once it is small or hardly splits. Sampling ``1 / similarity``
 tokens on average keeps a pair together on one path at any depth as expected. Runs are repeated until
 the target recall.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ SIMILARITY = 0.8
 RECALL = 0.999
 #: Tokens of a set.
 SKETCH = 64
-#: Parts of more than PART sets are split again, up to DEPTH splits in all.
-PART, DEPTH = 100, 10
+#: Parts of more than PART sets are split again, SPLITS times before they are counted anew, up to DEPTH splits in all.
+PART, SPLITS, DEPTH = 100, 3, 10
 #: Where a token is common to this share of a part on average, a split leaves most of it together. One bit of each of BITS tokens tells.
 ALIKE, BITS = 0.7, 16
 #: Larger parts are compared in pairs of blocks of about so many sets.
@@ -87,11 +87,14 @@ def _split(paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows, mixed(paths[rows] * BASE + which * FACTORS[1] + tokens[rows, which.astype(np.int64)])
 
 
-def _deeper(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``key`` (the path so far), ``rep`` and ``tokens`` to rows of the next paths, with a bit of each of BITS tokens."""
+def _deeper(batches: Iterator[pa.RecordBatch], splits: int = SPLITS) -> Iterator[pa.RecordBatch]:
+    """From rows of ``key`` (the path so far), ``rep`` and ``tokens`` to rows of the paths after some splits, with a bit of each of BITS tokens."""
     for batch in batches:
         tokens = _matrix(batch.column("tokens"))
-        rows, paths = _split(batch.column("key").to_numpy().view(np.uint64), tokens)
+        rows, paths = np.arange(len(tokens)), batch.column("key").to_numpy().view(np.uint64)
+        for _ in range(splits):
+            kept, paths = _split(paths, tokens[rows])
+            rows = rows[kept]
         bits = ((tokens[:, :BITS] & 1) << np.arange(BITS, dtype=np.uint32)).sum(1).astype(np.int32)
         yield pa.record_batch([pa.array(paths.view(np.int64)), batch.column("rep").take(pa.array(rows)), pa.array(bits[rows])], ["key", "rep", "bits"])
 
@@ -159,25 +162,25 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidates(sets: DataFrame) -> DataFrame:
     """Edges ``a, b`` that tie similar sets of ``rep, tokens`` together."""
     runs = F.explode(F.array(*[F.lit(int(x)) for x in mixed(np.arange(1, runs_needed() + 1, dtype=np.uint64)).view(np.int64)]))
-    paths = sets.select(runs.alias("key"), "rep", "tokens").mapInArrow(_deeper, PATHS)
+    paths = sets.select(runs.alias("key"), "rep", "tokens").mapInArrow(partial(_deeper, splits=1), PATHS)
     leaning = [F.abs(2 * F.avg(F.shiftright("bits", k).bitwiseAND(1)) - 1) for k in range(BITS)]
     parts = []
-    for depth in range(1, DEPTH + 1):
+    for depth in range(1, DEPTH + 1, SPLITS):
         paths = written(paths, "paths")
-        shared = paths.groupBy("key").agg(F.count("*").alias("n"), (reduce(Column.__add__, leaning) / BITS).alias("alike")).where("n > 1")
-        together = written(paths.drop("bits").join(shared, "key"), "parts")
-        done = (F.col("n") <= PART) | (F.col("alike") >= ALIKE) | F.lit(depth == DEPTH)
-        parts.append(together.where(done).select("key", "rep", F.ceil(F.col("n") / PART_BLOCK).cast("int").alias("blocks")))
-        large = together.where(~done)
-        if depth == DEPTH or large.isEmpty():
+        if parts and paths.isEmpty():
             break
-        paths = large.select("key", "rep").join(sets, "rep").mapInArrow(_deeper, PATHS)
+        shared = paths.groupBy("key").agg(F.count("*").alias("n"), (reduce(Column.__add__, leaning) / BITS).alias("alike")).where("n > 1")
+        done = (F.col("n") <= PART) | (F.col("alike") >= ALIKE) | F.lit(depth + SPLITS > DEPTH)
+        blocks = shared.where(done).select("key", F.ceil(F.col("n") / PART_BLOCK).cast("int").alias("blocks"))
+        parts.append(paths.drop("bits").join(blocks, "key"))
+        large = paths.drop("bits").join(shared.where(~done).select("key"), "key")
+        paths = large.join(sets, "rep").select("key", "rep", "tokens").mapInArrow(_deeper, PATHS)
     whole = reduce(DataFrame.unionByName, parts)
     # Each set meets every block of its part once.
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     met = whole.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "rep")
-    dealt = met.join(sets, "rep").repartition("key").sortWithinPartitions("key")
+    dealt = met.join(sets, "rep").repartition("key").sortWithinPartitions("key", "rep")
     return dealt.mapInArrow(_candidates, "a long, b long")
 
 
@@ -256,7 +259,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     met = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumn("key", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
-    met = met.select("key", "rep", "copies", "block", "shingles").repartition("key").sortWithinPartitions("key")
+    met = met.select("key", "rep", "copies", "block", "shingles").repartition("key").sortWithinPartitions("key", "rep")
     links = written(met.mapInArrow(_links, "rep long, links long, root long"), "links")
 
     groups = components(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
