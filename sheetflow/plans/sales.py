@@ -90,9 +90,13 @@ def order_rows(orders: DataFrame, status: DataFrame) -> DataFrame:
     Returns ``ORDER_COLUMNS`` with the two prices as text. Orders are keyed by
     order id, which is not skewed; status fan-out stays as extra rows.
     """
-    o = orders.dropDuplicates().drop("purchase_ts")
-    s = status.dropDuplicates()
-    joined = left_join(o, s, "id", "order_id", drop="right").withColumnRenamed("id", "order_id")
+    return with_status(orders.dropDuplicates(), status.dropDuplicates())
+
+
+def with_status(orders: DataFrame, status: DataFrame) -> DataFrame:
+    """As :func:`order_rows`, for inputs that hold no row twice."""
+    o = orders.drop("purchase_ts")
+    joined = left_join(o, status, "id", "order_id", drop="right").withColumnRenamed("id", "order_id")
     return joined.select(*ORDER_COLUMNS)
 
 

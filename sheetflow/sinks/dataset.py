@@ -107,7 +107,10 @@ class DatasetStore:
         tables = self.tables(version)
         if table not in tables:
             raise KeyError(f"{table} is not in the current version of {self.location}")
-        entry = tables[table]
+        return self.read_written(tables[table], buckets)
+
+    def read_written(self, entry: str | dict, buckets: list[int] | None = None) -> DataFrame:
+        """The data of a table's entry, which need not be committed yet."""
         if isinstance(entry, str):
             return self.spark.read.parquet(self._abs(entry))
         parts = entry["parts"]

@@ -1,36 +1,29 @@
 """Streaming order jobs: exact dedup of the order export, and the orders table kept up to date.
 
-The orders table is maintained by three queries, each exactly-once through
-its checkpoint and file sink:
-
-1. ``orders_distinct``: order rows, deduplicated on every column (no watermark:
-   a repeat is dropped however late it arrives), prices converted, the
-   order's own ``purchase_ts`` dropped
-2. ``status_distinct``: status rows, deduplicated the same way
-3. ``pairs``: the stream-stream inner join of 1 and 2 on the order id; join
-   state is kept, so a status row arriving long after its order still pairs
-
-The table is ``pairs`` plus the distinct orders that no status row has
-matched so far (an anti join at read time), which is exactly the left join
-of the batch model; an order shows NULL status columns only while no
-matching status row has arrived.
+The orders table is maintained by one query that reads both exports. Its
+dataset holds three tables, and each micro-batch changes them in one commit:
+
+* ``order_rows`` and ``status_rows``: all different rows that have arrived, so
+  a repeat is dropped and a partner is found however late it arrives
+* ``orders``: the table itself, the batch model of the other two
+
+The first batch is written as it comes. Later ones keep the tables in hash
+buckets of the order id, and rebuild only the buckets that their ids fall in.
+A batch already committed is skipped on replay, and one that stopped half-way
+leaves nothing visible, so a restart neither repeats nor loses rows.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetflow.functions.casts import decimal_from_text
-from sheetflow.plans.sales import ORDER_COLUMNS
+from sheetflow.plans.sales import price_columns, with_status
 from sheetflow.session import HadoopFS, new_work_dir
+from sheetflow.sinks.dataset import DatasetStore, bucket_of
 from sheetflow.streaming.common import run_available, stream_table, use_disk_state
 
-_STATUS = ["purchase_ts", "ship_ts", "delivery_ts", "refund_ts"]
-
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
     """Exact repeats dropped, whenever they arrive (state keyed by the whole row)."""
@@ -47,31 +40,6 @@ def orders_stream_dedup(spark: SparkSession, folder: str, location: str | None =
     return _read(spark, base, "distinct", stream.schema)
 
 
-def maintain_orders(spark: SparkSession, orders: DataFrame, status: DataFrame, base: str) -> None:
-    """Run the three orders-table queries over everything available."""
-    use_disk_state(spark)
-    o = dedup_stream(orders).drop("purchase_ts").withColumnRenamed("id", "order_id")
-    o = o.select(*[decimal_from_text(c).alias(c) if c in ("local_price", "usd_price") else F.col(c)
-                   for c in ORDER_COLUMNS if c not in _STATUS])
-    run_available(o, f"{base}/_checkpoints/orders", f"{base}/orders_distinct")
-    run_available(dedup_stream(status), f"{base}/_checkpoints/status", f"{base}/status_distinct")
-    _write_schemas(spark, base, o.schema.json(), status.schema.json())
-
-    left = spark.readStream.schema(o.schema).parquet(f"{base}/orders_distinct")
-    right = spark.readStream.schema(status.schema).parquet(f"{base}/status_distinct") \
-        .withColumnRenamed("order_id", "_sid")
-    pairs = left.join(right, left["order_id"] == right["_sid"]).select(*ORDER_COLUMNS)
-    run_available(pairs, f"{base}/_checkpoints/pairs", f"{base}/pairs")
-
-
-def _write_schemas(spark: SparkSession, base: str, orders_schema: str, status_schema: str) -> None:
-    fs = HadoopFS(spark, base)
-    for name, schema in (("orders", orders_schema), ("status", status_schema)):
-        path = f"{base}/_schemas/{name}.json"
-        if not fs.exists(path):
-            fs.write_text(path, schema)
-
-
 def _read(spark: SparkSession, base: str, folder: str, schema: StructType) -> DataFrame:
     # File-sink folders are read through their commit log; the schema is given so a folder
     # that has received no rows yet reads as empty instead of failing to infer one.
@@ -81,31 +49,52 @@ def _read(spark: SparkSession, base: str, folder: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def read_orders(spark: SparkSession, base: str) -> DataFrame:
-    """The orders table as maintained at ``base``: pairs, plus orders with no status yet."""
-    fs = HadoopFS(spark, base)
-    o_schema = StructType.fromJson(json.loads(fs.read_text(f"{base}/_schemas/orders.json")))
-    s_schema = StructType.fromJson(json.loads(fs.read_text(f"{base}/_schemas/status.json")))
-    orders = _read(spark, base, "orders_distinct", o_schema)
-    status_ids = _read(spark, base, "status_distinct", s_schema).select(F.col("order_id").alias("_sid"))
-    waiting = orders.join(status_ids, orders["order_id"] == status_ids["_sid"], "left_anti")
-    waiting = waiting.select(*[F.lit(None).cast("string").alias(c) if c in _STATUS else F.col(c)
-                               for c in ORDER_COLUMNS])
-    pair_schema = StructType([o_schema[c] if c in o_schema.names else s_schema[c] for c in ORDER_COLUMNS])
-    return _read(spark, base, "pairs", pair_schema).select(*ORDER_COLUMNS).unionByName(waiting)
+def apply_batch(store: DatasetStore, batch: DataFrame, batch_id: int, buckets: int = 64) -> None:
+    """Add a batch of rows, each with an ``order`` or a ``status``, and rebuild the orders they belong to.
+
+    The touched bucket numbers are at most ``buckets`` values, so collecting them is bounded.
+    """
+    if store.manifest().get("note", {}).get("batch_id", -1) >= batch_id:
+        return  # committed before a restart
+    first, layout, touched = not store.has_table("orders"), store.bucketing("orders"), None
+    if layout is not None:
+        buckets = layout[1]
+        ids = batch.select(F.coalesce("order.id", "status.order_id").alias("id"))
+        touched = [r[0] for r in ids.select(bucket_of(["id"], buckets)).distinct().collect()]
+
+    def write(table: str, rows: DataFrame, key: str) -> str | dict:
+        if first:
+            return store.write_table(table, rows)
+        return store.write_buckets(table, rows, [key], buckets, full=layout is None)
+
+    written = {}
+    for table, kind, key in (("order_rows", "order", "id"), ("status_rows", "status", "order_id")):
+        rows = batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+        if not first:
+            rows = store.read(table, buckets=touched).unionByName(rows)
+        written[table] = write(table, rows.dropDuplicates(), key)
+    orders = with_status(*(store.read_written(written[table]) for table in ("order_rows", "status_rows")))
+    written["orders"] = write("orders", price_columns(orders), "order_id")
+    store.commit(written, note={"batch_id": batch_id})
 
 
 def orders_model_stream(spark: SparkSession, folder: str, location: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Maintain the orders table from streams of order and status rows; return it once all is read."""
     base = location or new_work_dir(spark, "orders_model_stream")
-    maintain_orders(
-        spark,
-        stream_table(spark, folder, "shop_orders", max_files_per_trigger),
-        stream_table(spark, folder, "order_status", max_files_per_trigger),
-        base,
+    store = DatasetStore(spark, f"{base}/table")
+    orders, status = (stream_table(spark, folder, name, max_files_per_trigger)
+                      for name in ("shop_orders", "order_status"))
+    arriving = orders.select(F.struct("*").alias("order"), F.lit(None).cast(status.schema).alias("status")).unionByName(
+        status.select(F.lit(None).cast(orders.schema).alias("order"), F.struct("*").alias("status")))
+    q = (
+        arriving.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid, buckets))
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    return read_orders(spark, base)
+    q.awaitTermination()
+    return store.read("orders")
 
 
 ORDERS_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM shop_orders"

@@ -125,3 +125,63 @@ def test_orders_without_any_status_yet(spark, small, work, tmp_path_factory):
           TRY_CAST(regexp_extract(usd_price, '^\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$', 1) AS DECIMAL(10,2)) AS usd_price,
           purchase_platform, CAST(NULL AS VARCHAR) AS purchase_ts, CAST(NULL AS VARCHAR) AS ship_ts,
           CAST(NULL AS VARCHAR) AS delivery_ts, CAST(NULL AS VARCHAR) AS refund_ts FROM o""")
+
+
+def _land_rows(folder, name, number, rows):
+    """Land one more file of an export; the rows are made up for the tests."""
+    import pyarrow as pa
+
+    from sheetflow.sources.exports import EXPORT_COLUMNS
+
+    out = os.path.join(folder, name + ".parquet")
+    os.makedirs(out, exist_ok=True)
+    schema = pa.schema([(c, pa.string()) for c in EXPORT_COLUMNS[name]])
+    rows = [dict(zip(EXPORT_COLUMNS[name], r, strict=True)) for r in rows]
+    pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(out, f"part-{number:03d}.parquet"))
+
+
+def test_orders_table_holds_every_row_after_each_load(spark, work, tmp_path_factory):
+    from sheetflow.sinks.dataset import DatasetStore
+
+    landing = str(tmp_path_factory.mktemp("landing"))
+
+    def order(i, ts="t0"):
+        return (i, "c", "p", ts, "EUR", "1.5", "x", "web")
+
+    def load():
+        orders.orders_model_stream(spark, landing, work)
+        rows = DatasetStore(spark, os.path.join(work, "table")).read("orders").collect()
+        assert {(str(r.local_price), r.usd_price) for r in rows} == {("1.50", None)}
+        return multiset((r.order_id, r.purchase_ts, r.ship_ts) for r in rows)
+
+    _land_rows(landing, "shop_orders", 0, [order("1"), order("1"), order("2"), order("2", "t1"), order(None)])
+    _land_rows(landing, "order_status", 0, [("1", None, None, None, None), ("3", "a", "b", None, None), (None, "a", "b", None, None)])
+    first = [("1", None, None), ("2", None, None), ("2", None, None), (None, None, None)]
+    assert load() == multiset(first)
+    # a second status next to an empty one, a late first status, an order after its status, and repeats
+    _land_rows(landing, "shop_orders", 1, [order("1"), order("3"), order(None)])
+    _land_rows(landing, "order_status", 1, [("1", "c", "d", None, None), ("2", "e", None, None, None), ("3", "a", "b", None, None)])
+    second = [("1", None, None), ("1", "c", "d"), ("2", "e", None), ("2", "e", None), ("3", "a", "b"), (None, None, None)]
+    assert load() == multiset(second)
+    _land_rows(landing, "order_status", 2, [("2", "f", None, None, None)])
+    assert load() == multiset([*second, ("2", "f", None), ("2", "f", None)])
+
+
+def test_orders_stream_stopped_before_its_commit_resumes(spark, small, work, tmp_path_factory, monkeypatch):
+    import pytest
+
+    from sheetflow.sinks.dataset import DatasetStore
+
+    landing = str(tmp_path_factory.mktemp("landing"))
+    _land(small, landing, "shop_orders", 2, 1)
+    _land(small, landing, "order_status", 2, 1)
+    before = multiset(tuple(r) for r in orders.orders_model_stream(spark, landing, work).collect())
+    _land(small, landing, "shop_orders", 2, 2)
+    _land(small, landing, "order_status", 2, 2)
+    with monkeypatch.context() as m:
+        m.setattr(DatasetStore, "commit", lambda *a, **k: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            orders.orders_model_stream(spark, landing, work)
+    store = DatasetStore(spark, os.path.join(work, "table"))
+    assert multiset(tuple(r) for r in store.read("orders").collect()) == before
+    assert_same(orders.orders_model_stream(spark, landing, work), small, models.ORDERS_MODEL_SQL)
